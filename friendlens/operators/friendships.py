@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from friendlens.operators.activity import last_activity_days
 from friendlens.operators.common import counts_with_distinct
+from friendlens.sources import landing
+from friendlens.sources.landing import parse_associate_lines, parse_profile_lines
 from friendlens.operators.profiles import (
     UNIQUE_PROFILES_SQL,
     unique_profiles,
@@ -76,6 +78,17 @@ FROM u FULL JOIN d ON u.page_id = d.page_id
 """
 
 
+def raw_friend_counts(raw_lines: DataFrame) -> DataFrame:
+    """Friend counts computed end to end from the landing lines.
+
+    Profile and friendship lines are parsed with their fixed layouts; rejected
+    and empty lines take no part.
+    """
+    people = parse_profile_lines(raw_lines).drop("line_id")
+    edges = parse_associate_lines(raw_lines).drop("line_id")
+    return friend_counts(people, edges)
+
+
 def average_friend_count(profiles: DataFrame, associates: DataFrame) -> DataFrame:
     """One row: the mean friend count over every id, zeros included.
 
@@ -361,3 +374,27 @@ SELECT p.page_id, COUNT(*) AS friends,
 FROM p LEFT JOIN a ON a.page_id = p.friend_id
 WHERE p.page_id <> p.friend_id GROUP BY p.page_id
 """
+
+
+def _over_parsed_lines(sql: str) -> str:
+    return (f"WITH profiles AS ({landing.PARSE_PROFILE_LINES_SQL}), "
+            f"associates AS ({landing.PARSE_ASSOCIATE_LINES_SQL}) SELECT * FROM ({sql}) q")
+
+
+RAW_FRIEND_COUNTS_SQL = _over_parsed_lines(FRIEND_COUNTS_SQL)
+
+FRIEND_COUNT_REPORT_LINES_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY CAST(page_id AS VARCHAR)) AS position,
+       CAST(page_id AS VARCHAR) || chr(9) || name || ' ' || CAST(friend_count AS VARCHAR) AS line
+FROM ({FRIEND_COUNTS_SQL}) f
+"""
+
+ABOVE_AVERAGE_REPORT_LINES_SQL = f"""
+SELECT CAST(0 AS BIGINT) AS position,
+       'average' || chr(9) || COALESCE(printf('%.6f', AVG(friend_count)), 'NaN') AS line
+FROM ({FRIEND_COUNTS_SQL}) f
+UNION ALL
+SELECT CAST(1 AS BIGINT) AS position,
+       CAST(page_id AS VARCHAR) || chr(9) || name || ' ' || CAST(friend_count AS VARCHAR) AS line
+FROM ({ABOVE_AVERAGE_FRIEND_COUNTS_SQL}) a
+"""

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from friendlens.operators import activity, friendships, profiles
+from friendlens.operators import activity, friendships, merge, profiles
+from friendlens.sources import landing, reports
 from friendlens.sources.tables import read_table
 
 # The default nationality of the nationality-members query.
@@ -239,3 +240,46 @@ def visits_to_deleted_profiles(spark, base_dir):
     return activity.visits_to_deleted_profiles(_t(spark, base_dir, "profiles"),
                                                _t(spark, base_dir, "profile_changes"),
                                                _t(spark, base_dir, "access_logs"))
+
+
+# --- landing lines, merges and text reports -----------------------------------------
+
+def parse_profile_lines(spark, base_dir):
+    return landing.parse_profile_lines(_t(spark, base_dir, "raw_lines"))
+
+
+def parse_associate_lines(spark, base_dir):
+    return landing.parse_associate_lines(_t(spark, base_dir, "raw_lines"))
+
+
+def parse_access_log_lines(spark, base_dir):
+    return landing.parse_access_log_lines(_t(spark, base_dir, "raw_lines"))
+
+
+def rejected_raw_lines(spark, base_dir):
+    return landing.rejected_raw_lines(_t(spark, base_dir, "raw_lines"))
+
+
+def raw_friend_counts(spark, base_dir):
+    return friendships.raw_friend_counts(_t(spark, base_dir, "raw_lines"))
+
+
+def append_access_batch(spark, base_dir):
+    return merge.append_access_batch(_t(spark, base_dir, "access_logs"),
+                                     _t(spark, base_dir, "raw_lines"))
+
+
+def append_friendship_batch(spark, base_dir):
+    return merge.append_friendship_batch(_t(spark, base_dir, "associates"),
+                                         _t(spark, base_dir, "raw_lines"))
+
+
+def friend_count_report_lines(spark, base_dir):
+    counts = friend_counts(spark, base_dir)
+    return reports.byte_order_lines(counts, "page_id", "name", "friend_count")
+
+
+def above_average_report_lines(spark, base_dir):
+    return reports.summary_first_lines(average_friend_count(spark, base_dir), "average",
+                                       above_average_friend_counts(spark, base_dir),
+                                       "page_id", "name", "friend_count")

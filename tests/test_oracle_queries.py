@@ -7,7 +7,9 @@ import pytest
 from friendlens.operators import activity as A
 from friendlens.operators import friendships as R
 from friendlens.operators import profiles as P
+from friendlens.operators import merge as M
 from friendlens.plans import catalog
+from friendlens.sources import landing as L
 from tests.oracle import assert_same
 
 CASES = {
@@ -57,6 +59,15 @@ CASES = {
     "orphan_activity_ids": A.ORPHAN_ACTIVITY_IDS_SQL,
     "inactive_share_by_country": A.INACTIVE_SHARE_BY_COUNTRY_SQL,
     "visits_to_deleted_profiles": A.VISITS_TO_DELETED_PROFILES_SQL,
+    "parse_profile_lines": L.PARSE_PROFILE_LINES_SQL,
+    "parse_associate_lines": L.PARSE_ASSOCIATE_LINES_SQL,
+    "parse_access_log_lines": L.PARSE_ACCESS_LOG_LINES_SQL,
+    "rejected_raw_lines": L.REJECTED_RAW_LINES_SQL,
+    "raw_friend_counts": R.RAW_FRIEND_COUNTS_SQL,
+    "append_access_batch": M.APPEND_ACCESS_BATCH_SQL,
+    "append_friendship_batch": M.APPEND_FRIENDSHIP_BATCH_SQL,
+    "friend_count_report_lines": R.FRIEND_COUNT_REPORT_LINES_SQL,
+    "above_average_report_lines": R.ABOVE_AVERAGE_REPORT_LINES_SQL,
 }
 
 ORDERED = {"top_accessed_pages", "top_visitors"}

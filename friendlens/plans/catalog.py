@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from friendlens.operators import activity, friendships, merge, profiles
+from friendlens.operators import activity, friendships, graph, merge, profiles
 from friendlens.sources import landing, reports
 from friendlens.sources.tables import read_table
 
@@ -283,3 +283,37 @@ def above_average_report_lines(spark, base_dir):
     return reports.summary_first_lines(average_friend_count(spark, base_dir), "average",
                                        above_average_friend_counts(spark, base_dir),
                                        "page_id", "name", "friend_count")
+
+
+# --- graphs ------------------------------------------------------------------------
+
+# The person whose friendship distances are reported by default.
+DEFAULT_HOP_SOURCE = 100000000000002
+
+
+def connected_components(spark, base_dir):
+    return graph.connected_components(_t(spark, base_dir, "associates"))
+
+
+def hop_distances(spark, base_dir, source: int = DEFAULT_HOP_SOURCE):
+    return graph.hop_distances(_t(spark, base_dir, "associates"), source)
+
+
+def k_core_numbers(spark, base_dir):
+    return graph.k_core_numbers(_t(spark, base_dir, "associates"))
+
+
+def friend_pagerank(spark, base_dir):
+    return graph.friend_pagerank(_t(spark, base_dir, "associates"))
+
+
+def visit_pagerank(spark, base_dir):
+    return graph.visit_pagerank(_t(spark, base_dir, "access_logs"))
+
+
+def triangle_counts(spark, base_dir):
+    return graph.triangle_counts(_t(spark, base_dir, "associates"))
+
+
+def mutual_friend_counts(spark, base_dir):
+    return graph.mutual_friend_counts(_t(spark, base_dir, "associates"))

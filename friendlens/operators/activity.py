@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from friendlens.functions.columns import (
@@ -417,3 +417,56 @@ SELECT l.page_id, l.changed_at AS deleted_at,
        (SELECT COUNT(*) FROM access_logs a WHERE a.accessor = l.page_id) AS visits_made
 FROM l WHERE l.op = 'delete'
 """
+
+
+def sessionize(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of ``visits`` (page_id = visitor, accessed, visit_time).
+
+    Per visitor, visits ordered by time start a new session when the gap to
+    the previous one exceeds ``gap_minutes`` (a gap of exactly that length
+    stays in the session).  The window only numbers sessions; the per-session
+    counts are ordinary aggregations, the distinct pages in two levels.  The
+    window sorts each visitor's rows within one task and spills to disk if a
+    visitor has a very long history.
+    """
+    w = Window.partitionBy("page_id").orderBy("visit_time")
+    gap = F.unix_micros("visit_time") - F.unix_micros(F.lag("visit_time").over(w))
+    starts = F.when(gap.isNull() | (gap > gap_minutes * 60 * 1000000), 1).otherwise(0)
+    numbered = (visits.withColumn("_start", starts)
+                .withColumn("_session", F.sum("_start").over(
+                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    per_page = (numbered.groupBy("page_id", "_session", "accessed")
+                .agg(F.count(F.lit(1)).alias("_n"), F.min("visit_time").alias("_first"),
+                     F.max("visit_time").alias("_last")))
+    return (per_page.groupBy("page_id", "_session")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                 F.sum("_n").alias("visits"), F.count(F.lit(1)).alias("distinct_pages"))
+            .drop("_session"))
+
+
+def timed_visits(access_logs: DataFrame) -> DataFrame:
+    """Visits with a known age as (page_id = visitor, accessed, visit_time)."""
+    return (access_logs.where(F.col("age_minutes").isNotNull())
+            .select(F.col("accessor").alias("page_id"), "accessed",
+                    visit_time(F.col("age_minutes")).alias("visit_time")))
+
+
+def visit_sessions(access_logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of every visitor over the log with one row per access_id."""
+    return sessionize(timed_visits(dedup_access_logs(access_logs)), gap_minutes)
+
+
+VISIT_SESSIONS_SQL = f"""
+WITH v AS (SELECT DISTINCT access_id, accessor AS page_id, accessed,
+                  {VISIT_TIME_SQL} AS visit_time
+           FROM access_logs WHERE age_minutes IS NOT NULL),
+g AS (SELECT *, CASE WHEN LAG(visit_time) OVER w IS NULL
+                       OR visit_time - LAG(visit_time) OVER w > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS s
+      FROM v WINDOW w AS (PARTITION BY page_id ORDER BY visit_time)),
+n AS (SELECT *, SUM(s) OVER (PARTITION BY page_id ORDER BY visit_time
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT page_id, MIN(visit_time) AS session_start, MAX(visit_time) AS session_end,
+       COUNT(*) AS visits, COUNT(DISTINCT accessed) AS distinct_pages
+FROM n GROUP BY page_id, sid
+"""

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from friendlens.operators import activity, friendships, graph, merge, profiles
 from friendlens.sources import landing, reports
+from friendlens.session import scratch_path
 from friendlens.sources.tables import read_table
+from friendlens.streaming import jobs as streaming_jobs
+from friendlens.streaming import sessions as streaming_sessions
 
 # The default nationality of the nationality-members query.
 DEFAULT_NATIONALITY = "Brazil"
@@ -317,3 +320,41 @@ def triangle_counts(spark, base_dir):
 
 def mutual_friend_counts(spark, base_dir):
     return graph.mutual_friend_counts(_t(spark, base_dir, "associates"))
+
+
+# --- streams -----------------------------------------------------------------------
+# Each run keeps its checkpoint and output below a new folder of the shared
+# work folder (spark.checkpoint.dir); the returned DataFrame reads the output.
+
+def streaming_page_access_counts(spark, base_dir):
+    return streaming_jobs.streaming_page_access_counts(
+        spark, base_dir, scratch_path(spark, "streaming_page_access_counts"))
+
+
+def streaming_friend_counts(spark, base_dir):
+    return streaming_jobs.streaming_friend_counts(
+        spark, base_dir, scratch_path(spark, "streaming_friend_counts"))
+
+
+def streaming_last_visit(spark, base_dir):
+    return streaming_jobs.streaming_last_visit(
+        spark, base_dir, scratch_path(spark, "streaming_last_visit"))
+
+
+def hourly_page_visits(spark, base_dir):
+    return streaming_jobs.hourly_page_visits(
+        spark, base_dir, scratch_path(spark, "hourly_page_visits"))
+
+
+def streaming_dedup_access_logs(spark, base_dir):
+    return streaming_jobs.streaming_dedup_access_logs(
+        spark, base_dir, scratch_path(spark, "streaming_dedup_access_logs"))
+
+
+def streaming_current_profiles(spark, base_dir):
+    return streaming_jobs.streaming_current_profiles(
+        spark, base_dir, scratch_path(spark, "streaming_current_profiles"))
+
+
+def visit_sessions(spark, base_dir):
+    return streaming_sessions.visit_sessions(spark, base_dir, scratch_path(spark, "visit_sessions"))

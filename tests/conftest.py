@@ -28,6 +28,7 @@ def spark():
     if not session.sparkContext.getCheckpointDir() and not session.conf.get(
             "spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="friendlens-test-"))
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from friendlens.operators import activity, friendships, graph, merge, profiles
+from friendlens.operators import activity, friendships, graph, merge, prediction, profiles, sketches
 from friendlens.sources import landing, reports
 from friendlens.session import scratch_path
 from friendlens.sources.tables import read_table
@@ -358,3 +358,22 @@ def streaming_current_profiles(spark, base_dir):
 
 def visit_sessions(spark, base_dir):
     return streaming_sessions.visit_sessions(spark, base_dir, scratch_path(spark, "visit_sessions"))
+
+
+# --- approximate statistics and prediction -------------------------------------------
+
+def approx_page_reach(spark, base_dir):
+    return sketches.approx_page_reach(_t(spark, base_dir, "access_logs"))
+
+
+def approx_visit_age_quantiles(spark, base_dir):
+    return sketches.approx_visit_age_quantiles(_t(spark, base_dir, "profiles"),
+                                               _t(spark, base_dir, "access_logs"))
+
+
+def heavy_hitter_pages(spark, base_dir):
+    return sketches.heavy_hitter_pages(_t(spark, base_dir, "access_logs"))
+
+
+def hobby_prediction(spark, base_dir):
+    return prediction.hobby_prediction(_t(spark, base_dir, "profiles"))

@@ -61,14 +61,14 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table, ``<base_dir>/<name>.parquet``, with its declared columns.
 
-    Selecting the declared columns keeps the schema stable and lets Catalyst
-    prune everything a query does not use straight at the Parquet scan.
+    The declared schema keeps the result stable; Catalyst prunes every column a
+    query does not use straight at the Parquet scan.
     """
-    df = spark.read.parquet(table_path(base_dir, name))
     schema = SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(base_dir, name))
+    # A declared schema spares the driver from reading file footers to infer one.
+    return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:

@@ -377,3 +377,7 @@ def heavy_hitter_pages(spark, base_dir):
 
 def hobby_prediction(spark, base_dir):
     return prediction.hobby_prediction(_t(spark, base_dir, "profiles"))
+
+
+def two_hop_reach(spark, base_dir):
+    return graph.two_hop_reach(_t(spark, base_dir, "associates"))

@@ -132,3 +132,20 @@ def test_visit_pagerank(spark, small_dir):
     expected = _power_iteration(sorted(nodes), {v: sorted(o) for v, o in outs.items()})
     got = {r.page_id: r.rank for r in catalog.visit_pagerank(spark, small_dir).collect()}
     _assert_close(got, expected)
+
+
+@pytest.mark.parametrize("heavy_degree", [None, 3, 12])
+def test_two_hop_reach(spark, small_dir, heavy_degree):
+    _, adj = _adjacency(spark, small_dir)
+    expected = {}
+    for v, nbs in adj.items():
+        if not nbs:
+            continue
+        reach = set(nbs)
+        for u in nbs:
+            reach |= adj[u]
+        reach.discard(v)
+        expected[v] = (len(nbs), len(reach))
+    df = G.two_hop_reach(read_table(spark, small_dir, "associates"), heavy_degree)
+    got = {r.page_id: (r.friends, r.within_two) for r in df.collect()}
+    assert got == expected

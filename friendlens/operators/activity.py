@@ -424,18 +424,35 @@ def sessionize(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     Per visitor, visits ordered by time start a new session when the gap to
     the previous one exceeds ``gap_minutes`` (a gap of exactly that length
-    stays in the session).  The window only numbers sessions; the per-session
-    counts are ordinary aggregations, the distinct pages in two levels.  The
-    window sorts each visitor's rows within one task and spills to disk if a
-    visitor has a very long history.
+    stays in the session).
+
+    Time is cut into slots as wide as the gap.  Two visits in one slot are
+    less than a gap apart, so a slot never splits between sessions; a slot
+    continues the session of the slot just before it when its first visit is
+    at most a gap after that slot's last visit, and a slot after an empty one
+    always starts a new session.  So sessions are runs of linked slots.  The
+    only window runs over one summary row per (visitor, slot) -- bounded by
+    the time span, not by how many visits a visitor makes -- and everything
+    else is aggregation and equi-joins, so a visitor holding a large share of
+    all rows is spread over many tasks.
     """
-    w = Window.partitionBy("page_id").orderBy("visit_time")
-    gap = F.unix_micros("visit_time") - F.unix_micros(F.lag("visit_time").over(w))
-    starts = F.when(gap.isNull() | (gap > gap_minutes * 60 * 1000000), 1).otherwise(0)
-    numbered = (visits.withColumn("_start", starts)
-                .withColumn("_session", F.sum("_start").over(
-                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    per_page = (numbered.groupBy("page_id", "_session", "accessed")
+    width = gap_minutes * 60 * 1000000
+    micros = F.unix_micros("visit_time")
+    slotted = visits.withColumn("_slot", F.floor(micros / width).cast("bigint"))
+    slots = (slotted.groupBy("page_id", "_slot")
+             .agg(F.min("visit_time").alias("_first"), F.max("visit_time").alias("_last")))
+    before = slots.select("page_id", (F.col("_slot") + 1).alias("_slot"),
+                          F.col("_last").alias("_prev_last"))
+    linked = slots.join(before, ["page_id", "_slot"], "left").withColumn(
+        "_starts", F.col("_prev_last").isNull()
+        | (F.unix_micros("_first") - F.unix_micros("_prev_last") > width))
+    w = (Window.partitionBy("page_id").orderBy("_slot")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = linked.select("page_id", "_slot", F.max(F.when(F.col("_starts"), F.col("_slot")))
+                         .over(w).alias("_session"))
+    tagged = slotted.join(runs, ["page_id", "_slot"]).select(
+        "page_id", "_session", "accessed", "visit_time")
+    per_page = (tagged.groupBy("page_id", "_session", "accessed")
                 .agg(F.count(F.lit(1)).alias("_n"), F.min("visit_time").alias("_first"),
                      F.max("visit_time").alias("_last")))
     return (per_page.groupBy("page_id", "_session")

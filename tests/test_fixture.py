@@ -161,3 +161,18 @@ def test_landing_reasons(spark):
                        9: "bad_id", 10: "bad_id", 12: "bad_age"}
     ages = {r.line_id: r.age_minutes for r in landing.parse_access_log_lines(raw).collect()}
     assert ages == {1: 5, 5: 12, 8: None, 11: 0}
+
+
+def test_sessions_split_only_beyond_the_gap(spark):
+    from friendlens.operators.activity import sessionize
+    # Made-up visit times (minutes) for two visitors: gaps of exactly 30 stay
+    # together, 31 splits, and a run crosses several 30-minute slots.
+    minutes = {1: [0, 30, 61, 75, 100, 130, 161], 2: [5, 5, 200]}
+    rows = [(p, 10 + i, m * 60) for p, ms in minutes.items() for i, m in enumerate(ms)]
+    df = (spark.createDataFrame(rows, "page_id bigint, accessed bigint, secs bigint")
+          .selectExpr("page_id", "accessed", "timestamp_seconds(secs) AS visit_time"))
+    got = sorted((r.page_id, int(r.session_start.timestamp() // 60),
+                  int(r.session_end.timestamp() // 60), r.visits, r.distinct_pages)
+                 for r in sessionize(df, 30).collect())
+    assert got == [(1, 0, 30, 2, 2), (1, 61, 130, 4, 4), (1, 161, 161, 1, 1),
+                   (2, 5, 5, 2, 2), (2, 200, 200, 1, 1)]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from friendlens.operators import activity, friendships, merge, profiles
 from friendlens.session import build_session
 from friendlens.sources import landing, reports, versioned
-from friendlens.sources.tables import read_table
+from friendlens.sources.tables import SCHEMAS, read_table
 
 
 class Inputs:
@@ -108,23 +108,29 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge_batch(spark: SparkSession, i: Inputs, job: str, out: str) -> None:
-    """Merge landing lines into the versioned table at ``out``.
+    """Merge the landing lines into the append-only table at ``out``.
 
-    The first run seeds the table from ``--tables``; later runs merge into the
-    newest committed version.  Rejected lines are kept next to the table.
+    The first run seeds the table with the deduplicated input table.  Each run
+    then commits only the batch rows whose key the table does not hold yet,
+    found by an anti join against the table's key column alone.  Rejected
+    lines are kept beside the table under the same part number.
     """
     raw = i.table("raw_lines")
-    name = "access_logs" if job == "append_access_batch" else "associates"
-    current = versioned.read_current(spark, out)
-    if current is None:
-        current = i.table(name)
     if job == "append_access_batch":
-        merged = merge.append_access_batch(current, raw)
+        name, key, columns = "access_logs", "access_id", merge.ACCESS_LOG_COLUMNS
+        batch = (landing.parse_access_log_lines(raw)
+                 .withColumn("logged_at", F.lit(None).cast("timestamp")))
     else:
-        merged = merge.append_friendship_batch(current, raw)
-    version = versioned.commit_next(spark, out, merged)
+        name, key, columns = "associates", "edge_id", merge.ASSOCIATE_COLUMNS
+        batch = landing.parse_associate_lines(raw)
+    current = versioned.read_committed(spark, out, SCHEMAS[name])
+    if current is None:
+        versioned.commit_part(spark, out, i.table(name).dropDuplicates([key]))
+        current = versioned.read_committed(spark, out, SCHEMAS[name])
+    added = merge.new_rows(current, batch, key, columns).select(*columns)
+    number = versioned.commit_part(spark, out, added)
     (landing.rejected_raw_lines(raw).where(F.col("source") == name)
-     .write.mode("overwrite").parquet(f"{out}/_rejected/version={version}"))
+     .write.mode("overwrite").parquet(f"{out}/_rejected/part={number}"))
 
 
 def parser() -> argparse.ArgumentParser:

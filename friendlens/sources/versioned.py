@@ -1,9 +1,11 @@
-"""A folder of numbered table versions with an explicit commit marker.
-
-Each write goes to ``<root>/version=<n>`` and only becomes visible when the
-marker ``<root>/_commits/<n>`` exists.  A job that fails before the marker is
-written leaves an invisible folder that the rerun overwrites, so a rerun never
-duplicates rows.  All paths stay inside ``root``; nothing else is deleted.
+"""An append-only table made of committed parts.
+
+Each write goes to ``<root>/part=<n>`` and only becomes visible when the
+marker ``<root>/_commits/<n>`` exists; readers see the union of committed
+parts.  A job that fails before writing its marker leaves an invisible part
+that the rerun overwrites, so a rerun never duplicates rows.  Appending only
+the new rows keeps each commit proportional to the batch, not the table.
+Nothing outside ``root`` is touched and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -13,30 +15,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def committed_version(spark: SparkSession, root: str) -> int | None:
-    """The newest committed version number, or None for a new table."""
+def committed_parts(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed parts, in order (empty for a new table)."""
     try:
         marks = (spark.read.option("recursiveFileLookup", "true")
                  .json(f"{root.rstrip('/')}/_commits"))
     except AnalysisException:
-        return None
-    row = marks.agg(F.max("version")).first()
-    return None if row is None or row[0] is None else int(row[0])
+        return []
+    # One small row per commit: the list is as long as the number of commits.
+    return sorted(int(r[0]) for r in marks.select("part").distinct().collect())
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    version = committed_version(spark, root)
-    if version is None:
+def read_committed(spark: SparkSession, root: str, schema) -> DataFrame | None:
+    """The table as committed so far, or None for a new table."""
+    parts = committed_parts(spark, root)
+    if not parts:
         return None
-    return spark.read.parquet(f"{root.rstrip('/')}/version={version}")
+    base = root.rstrip("/")
+    return spark.read.schema(schema).parquet(*[f"{base}/part={n}" for n in parts])
 
 
-def commit_next(spark: SparkSession, root: str, df: DataFrame) -> int:
-    """Write ``df`` as the next version and commit it; returns the version."""
+def commit_part(spark: SparkSession, root: str, df: DataFrame) -> int:
+    """Write ``df`` as the next part and commit it; returns the part number."""
     base = root.rstrip("/")
-    current = committed_version(spark, base)
-    version = 0 if current is None else current + 1
-    df.write.mode("overwrite").parquet(f"{base}/version={version}")
-    (spark.createDataFrame([(version,)], "version bigint")
-     .coalesce(1).write.mode("overwrite").json(f"{base}/_commits/{version}"))
-    return version
+    parts = committed_parts(spark, base)
+    number = parts[-1] + 1 if parts else 0
+    df.write.mode("overwrite").parquet(f"{base}/part={number}")
+    (spark.createDataFrame([(number,)], "part bigint")
+     .coalesce(1).write.mode("overwrite").json(f"{base}/_commits/{number}"))
+    return number

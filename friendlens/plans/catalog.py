@@ -381,3 +381,7 @@ def hobby_prediction(spark, base_dir):
 
 def two_hop_reach(spark, base_dir):
     return graph.two_hop_reach(_t(spark, base_dir, "associates"))
+
+
+def friend_recommendations(spark, base_dir, k: int = 10):
+    return graph.friend_recommendations(_t(spark, base_dir, "associates"), k)

@@ -149,3 +149,20 @@ def test_two_hop_reach(spark, small_dir, heavy_degree):
     df = G.two_hop_reach(read_table(spark, small_dir, "associates"), heavy_degree)
     got = {r.page_id: (r.friends, r.within_two) for r in df.collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("heavy_degree", [None, 3, 12])
+def test_friend_recommendations(spark, small_dir, heavy_degree):
+    _, adj = _adjacency(spark, small_dir)
+    expected = set()
+    for v, nbs in adj.items():
+        counts = {}
+        for u in nbs:
+            for x in adj[u]:
+                if x != v and x not in nbs:
+                    counts[x] = counts.get(x, 0) + 1
+        best = sorted(counts.items(), key=lambda t: (-t[1], t[0]))[:10]
+        expected |= {(v, i + 1, x, c) for i, (x, c) in enumerate(best)}
+    df = G.friend_recommendations(read_table(spark, small_dir, "associates"), 10, heavy_degree)
+    got = {tuple(r) for r in df.collect()}
+    assert got == expected

@@ -51,3 +51,44 @@ def with_default(col: str | Column, value) -> Column:
     """A column with nulls (such as outer-join misses) replaced by ``value``."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c, F.lit(value))
+
+
+def sequence_within_key(df: DataFrame, key: str, order: Sequence[str],
+                        lead_cols: Sequence[str], seq_name: str = "_seq",
+                        num_partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n within each key in ``order`` and add each row's
+    successor values (``_next_<col>``), without sending a key to one task.
+
+    The rows are range-partitioned on (key, order) -- a key holding many rows
+    spans several partitions -- and checkpointed so partitions stay fixed.
+    Rows are numbered within each (partition, key) piece; a table with one row
+    per piece, holding its size and first row, gives every piece the offset of
+    the pieces before it and the first row of the piece after it.  Windows over
+    that table see at most one row per partition for a key.  Without
+    ``num_partitions`` the range partition count is left to the session
+    (and to adaptive coalescing).
+    """
+    if num_partitions:
+        ordered = df.repartitionByRange(num_partitions, key, *order).checkpoint()
+    else:
+        ordered = df.repartitionByRange(key, *order).checkpoint()
+    tagged = ordered.withColumn("_pid", F.spark_partition_id())
+    local_w = Window.partitionBy("_pid", key).orderBy(*order)
+    local = tagged.withColumn("_local", F.row_number().over(local_w))
+    for c in lead_cols:
+        local = local.withColumn(f"_lead_{c}", F.lead(c).over(local_w))
+    first = F.min(F.struct(*order, *[F.col(c).alias(f"_f_{c}") for c in lead_cols]))
+    pieces = tagged.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"), first.alias("_first"))
+    piece_w = Window.partitionBy(key).orderBy("_pid")
+    before = piece_w.rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .withColumn("_next_first", F.lead("_first").over(piece_w)))
+    joined = local.join(pieces.select("_pid", key, "_offset", "_next_first", "_n"),
+                        ["_pid", key])
+    out = joined.withColumn(seq_name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+    last_in_piece = F.col("_local") == F.col("_n")
+    for c in lead_cols:
+        out = out.withColumn(f"_next_{c}", F.when(last_in_piece, F.col(f"_next_first._f_{c}"))
+                             .otherwise(F.col(f"_lead_{c}")))
+    drop = ["_pid", "_local", "_offset", "_next_first", "_n"] + [f"_lead_{c}" for c in lead_cols]
+    return out.drop(*drop)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendlens.operators.common import counts_with_distinct
+from friendlens.operators.common import counts_with_distinct, sequence_within_key
 
 PROFILE_VALUES = ["name", "nationality", "country", "hobby"]
 
@@ -242,28 +242,25 @@ def profile_history(profiles: DataFrame, profile_changes: DataFrame) -> DataFram
 
     Version 0 is the chosen base profile (when there is one); every distinct
     change follows in (changed_at, change_id) order.  A delete takes a version
-    number and closes the previous version but yields no row.  The feed is
-    deduplicated and windowed after one shuffle by page_id; the window spills
-    to disk if one profile has a very long history.
+    number and closes the previous version but yields no row.  Versions are
+    numbered with ``sequence_within_key``, so a profile edited a great many
+    times is still spread over several tasks.
     """
     base = unique_profiles(profiles).select(
         "page_id", *PROFILE_VALUES,
         F.lit(None).cast("timestamp").alias("changed_at"),
         F.lit(None).cast("bigint").alias("change_id"),
         F.lit("base").alias("op"), F.lit(0).alias("_is_change"))
-    changes = (profile_changes.repartition("page_id")
-               .dropDuplicates(["page_id", "change_id"])
+    changes = (profile_changes.dropDuplicates(["change_id"])
                .select("page_id", *PROFILE_VALUES, "changed_at", "change_id", "op",
                        F.lit(1).alias("_is_change")))
-    versions = base.unionByName(changes)
-    w = Window.partitionBy("page_id").orderBy("_is_change", "changed_at", "change_id")
-    numbered = (versions
-                .withColumn("version", (F.row_number().over(w) - 1).cast("bigint"))
-                .withColumn("valid_to", F.lead("changed_at").over(w))
-                .withColumn("_next_op", F.lead("op").over(w)))
+    numbered = sequence_within_key(base.unionByName(changes), "page_id",
+                                   ["_is_change", "changed_at", "change_id"],
+                                   ["changed_at", "op"])
     return (numbered.where(F.col("op") != F.lit("delete"))
-            .select("page_id", "version", *PROFILE_VALUES,
-                    F.col("changed_at").alias("valid_from"), "valid_to",
+            .select("page_id", (F.col("_seq") - 1).alias("version"), *PROFILE_VALUES,
+                    F.col("changed_at").alias("valid_from"),
+                    F.col("_next_changed_at").alias("valid_to"),
                     F.col("_next_op").isNull().alias("is_current")))
 
 

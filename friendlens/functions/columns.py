@@ -104,4 +104,5 @@ def report_line(key: Column, *values: Column) -> Column:
 
 def format_mean(mean: Column) -> Column:
     """A mean with exactly six decimals and no grouping; NaN when null."""
-    return F.coalesce(F.format_string("%.6f", mean), F.lit("NaN"))
+    # format_string renders null as the text 'null', so test for it first.
+    return F.when(mean.isNull(), F.lit("NaN")).otherwise(F.format_string("%.6f", mean))

@@ -57,8 +57,11 @@ def with_profile_names(facts: DataFrame, profiles: DataFrame, how: str) -> DataF
     profile; ``how='left'`` keeps only the ids of ``facts``.  A missing or
     null name becomes ''.  Both sides are aggregated by page_id beforehand, so
     the sort-merge join reuses that hash partitioning.
+
+    The chosen profile is the one with the greatest name, so its name is
+    simply the greatest name of the id; only page_id and name are read.
     """
-    names = unique_profiles(profiles).select("page_id", "name")
+    names = profiles.groupBy("page_id").agg(F.max(_blank_if_null("name")).alias("name"))
     joined = facts.join(names, "page_id", how)
     return joined.withColumn("name", F.coalesce("name", F.lit("")))
 

@@ -176,3 +176,28 @@ def test_sessions_split_only_beyond_the_gap(spark):
                  for r in sessionize(df, 30).collect())
     assert got == [(1, 0, 30, 2, 2), (1, 61, 130, 4, 4), (1, 161, 161, 1, 1),
                    (2, 5, 5, 2, 2), (2, 200, 200, 1, 1)]
+
+
+def test_empty_inputs(spark):
+    empty_p = spark.createDataFrame([], "page_id bigint, name string, nationality string, "
+                                        "country string, hobby string")
+    empty_a = spark.createDataFrame([], "edge_id bigint, person_a bigint, person_b bigint")
+    assert friendships.average_friend_count(empty_p, empty_a).first().average is None
+    assert friendships.above_average_friend_counts(empty_p, empty_a).count() == 0
+    lines = reports.summary_first_lines(
+        friendships.average_friend_count(empty_p, empty_a), "average",
+        friendships.above_average_friend_counts(empty_p, empty_a), "page_id", "name",
+        "friend_count")
+    assert [tuple(r) for r in lines.collect()] == [(0, "average\tNaN")]
+
+
+def test_duplicate_profile_rows_pick_the_greatest(spark):
+    # Made-up duplicate rows for one id: the greatest name, then nationality, wins.
+    p = spark.createDataFrame([(1, "Ann", "Peru", "Peru", "go"), (1, "Bob", None, "Chile", None),
+                               (1, "Bob", "Chad", None, "chess"), (2, None, None, None, None)],
+                              "page_id bigint, name string, nationality string, "
+                              "country string, hobby string")
+    got = sorted(tuple(r) for r in profiles.unique_profiles(p).collect())
+    assert got == [(1, "Bob", "Chad", None, "chess"), (2, "", "", None, None)]
+    a = spark.createDataFrame([(1, 1, 2)], "edge_id bigint, person_a bigint, person_b bigint")
+    assert rows(friendships.friend_counts(p, a)) == [(1, "Bob", 1), (2, "", 1)]

@@ -3,6 +3,7 @@
     spark-submit -m friendlens.jobs friend_counts --tables /data/social --out /reports/fc
     python -m friendlens.jobs nationality_members --profiles-text p.csv \
         --nationality "Viet Nam" --out /reports/vn
+    python -m friendlens.jobs streaming_page_access_counts --tables /data/social --out /state/pc
 
 Inputs come either from a folder of Parquet tables (``--tables``) or from the
 headerless comma-separated files (``--profiles-text``, ``--associates-text``,
@@ -24,6 +25,8 @@ from friendlens.operators import activity, friendships, merge, profiles
 from friendlens.session import build_session
 from friendlens.sources import landing, reports, versioned
 from friendlens.sources.tables import SCHEMAS, read_table
+from friendlens.streaming import jobs as streaming_jobs
+from friendlens.streaming import sessions as streaming_sessions
 
 
 class Inputs:
@@ -103,10 +106,27 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         df.write.mode("errorifexists").parquet(out)
     elif job in ("append_access_batch", "append_friendship_batch"):
         _merge_batch(spark, i, job, out)
+    elif job in STREAMING_JOBS:
+        # The output folder holds the stream's checkpoint and table, so running
+        # the same command again resumes from the recorded progress.
+        if not args.tables:
+            raise SystemExit("streaming jobs read --tables")
+        STREAMING_JOBS[job](spark, args.tables, out)
     else:
         raise SystemExit(f"unknown job {job!r}")
 
 
+STREAMING_JOBS = {
+    "streaming_page_access_counts": streaming_jobs.streaming_page_access_counts,
+    "streaming_friend_counts": streaming_jobs.streaming_friend_counts,
+    "streaming_last_visit": streaming_jobs.streaming_last_visit,
+    "streaming_dedup_access_logs": streaming_jobs.streaming_dedup_access_logs,
+    "streaming_current_profiles": streaming_jobs.streaming_current_profiles,
+    "hourly_page_visits": streaming_jobs.hourly_page_visits,
+    "visit_sessions": streaming_sessions.visit_sessions,
+}
+
+
 def _merge_batch(spark: SparkSession, i: Inputs, job: str, out: str) -> None:
     """Merge the landing lines into the append-only table at ``out``.
 

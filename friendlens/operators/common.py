@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from friendlens.session import work_dir
+
 
 def counts_with_distinct(df: DataFrame, keys: Sequence[str], distinct_col: str,
                          total_name: str, distinct_name: str) -> DataFrame:
@@ -68,6 +70,7 @@ def sequence_within_key(df: DataFrame, key: str, order: Sequence[str],
     ``num_partitions`` the range partition count is left to the session
     (and to adaptive coalescing).
     """
+    work_dir(df.sparkSession)
     if num_partitions:
         ordered = df.repartitionByRange(num_partitions, key, *order).checkpoint()
     else:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from friendlens.functions.columns import format_mean, report_line
+from friendlens.session import work_dir
 
 
 def report_lines(df: DataFrame, key: str, *values: str) -> DataFrame:
@@ -31,6 +32,7 @@ def number_in_order(df: DataFrame, *order: Column, name: str = "position") -> Da
     offset; the offsets are broadcast (their size is the partition count) and
     added to each row's index within its partition.
     """
+    work_dir(df.sparkSession)
     sorted_rows = df.orderBy(*order).checkpoint(eager=True)
     indexed = (sorted_rows
                .withColumn("_part", F.spark_partition_id())

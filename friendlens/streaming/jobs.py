@@ -82,13 +82,23 @@ def last_visit_updates(visits: DataFrame) -> DataFrame:
                  F.max(visit_time(F.col("age_minutes"))).alias("last_visit")))
 
 
-def hourly_visit_updates(visits: DataFrame) -> DataFrame:
-    """Running visits per page and UTC clock hour of the visit time."""
+def hourly_visit_updates(visits: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Visits per page and UTC clock hour of the visit time.
+
+    Without ``lateness`` every hour stays open for ever (update mode), so a
+    row is counted however late it arrives.  With a lateness bound such as
+    ``'11 days'`` an hour is final once the newest visit time seen is that far
+    past it; it is then emitted once (append mode) and its state is dropped.
+    A row later than the bound is counted only if its hour is still open.
+    """
     timed = (visits.where(F.col("age_minutes").isNotNull())
              .withColumn("_visit_time", visit_time(F.col("age_minutes"))))
-    return (timed.groupBy(F.window("_visit_time", "1 hour").start.alias("window_start"),
+    if lateness:
+        timed = timed.withWatermark("_visit_time", lateness)
+    return (timed.groupBy(F.window("_visit_time", "1 hour").alias("_w"),
                           F.col("accessed").alias("page_id"))
-            .agg(F.count(F.lit(1)).alias("visits")))
+            .agg(F.count(F.lit(1)).alias("visits"))
+            .select(F.col("_w.start").alias("window_start"), "page_id", "visits"))
 
 
 def deciding_change_updates(changes: DataFrame) -> DataFrame:
@@ -143,8 +153,11 @@ def streaming_last_visit(spark: SparkSession, base_dir: str, work: str) -> DataF
     return run_keyed(spark, stream, ["page_id"], work)
 
 
-def hourly_page_visits(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
-    stream = hourly_visit_updates(stream_table(spark, base_dir, "access_logs"))
+def hourly_page_visits(spark: SparkSession, base_dir: str, work: str,
+                       lateness: str | None = None) -> DataFrame:
+    stream = hourly_visit_updates(stream_table(spark, base_dir, "access_logs"), lateness)
+    if lateness:
+        return run_appended(spark, stream, work)
     return run_keyed(spark, stream, ["window_start", "page_id"], work)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,41 @@ def test_stop_and_resume(spark, tiny_dir, job, sql, keys):
     read_table(spark, tiny_dir, "access_logs").coalesce(1).write.parquet(
         os.path.join(dataset, "access_logs.parquet"))
     assert_same(result, dataset, sql)
+
+
+def test_hourly_windows_with_a_lateness_bound(spark):
+    # Made-up visits in four arriving files; times are hours after a start
+    # 100 hours before the export instant.  With a 2-hour bound the watermark
+    # trails the newest visit by 2 hours.
+    import datetime as dt
+    files = [[(1, 0.0, 1), (2, 0.5, 1), (3, 1.2, 2)],   # newest 1.2
+             [(4, 5.0, 1)],                              # watermark moves to 3.0
+             [(8, 5.5, 4)],                              # hours before 3.0 are closed
+             [(5, 0.7, 1), (6, 4.0, 3)],                 # 0.7 is too late, 4.0 counts
+             [(7, 9.0, 1)]]                              # watermark moves to 7.0
+    work = tempfile.mkdtemp(prefix="hourly-")
+    table = os.path.join(work, "tables", "access_logs.parquet")
+    logged = dt.datetime(2025, 7, 1)
+    for rows in files:
+        data = [(i, 42, page, "view", int(round((100 - h) * 60)), logged) for i, h, page in rows]
+        (spark.createDataFrame(data, J.SCHEMAS["access_logs"]).coalesce(1)
+         .write.mode("append").parquet(table))
+        time.sleep(1.1)  # files arrive in order of modification time
+    stream = J.stream_table(spark, os.path.join(work, "tables"), "access_logs",
+                            max_files_per_trigger=1)
+    out = J.run_appended(spark, J.hourly_visit_updates(stream, "2 hours"), os.path.join(work, "s"))
+    start = dt.datetime(2025, 7, 1) - dt.timedelta(hours=100)
+    got = sorted(((r.window_start - start).total_seconds() / 3600, r.page_id, r.visits)
+                 for r in out.collect())
+    assert got == [(0.0, 1, 2), (1.0, 2, 1), (4.0, 3, 1), (5.0, 1, 1), (5.0, 4, 1)]
+
+
+def test_streaming_job_resumes_from_its_folder(spark, tiny_dir):
+    from friendlens import jobs
+    out = os.path.join(tempfile.mkdtemp(prefix="stream-job-"), "counts")
+    args = ["streaming_page_access_counts", "--tables", tiny_dir, "--out", out]
+    assert jobs.main(args) == 0
+    assert jobs.main(args) == 0
+    from friendlens.streaming.sinks import read_changelog
+    assert_same(read_changelog(spark, f"{out}/table", ["page_id"]), tiny_dir,
+                J.STREAMING_PAGE_ACCESS_COUNTS_SQL)

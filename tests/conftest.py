@@ -37,6 +37,11 @@ def small_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(data_root(), "sf0.001")

@@ -28,8 +28,9 @@ def _adjacency(spark, base_dir):
     ("triangle_counts", G.TRIANGLE_COUNTS_SQL),
     ("mutual_friend_counts", G.MUTUAL_FRIEND_COUNTS_SQL),
 ])
-def test_triangles_match_sql(spark, small_dir, name, sql):
+def test_triangles_match_sql(spark, small_dir, odd_dir, name, sql):
     assert_same(getattr(catalog, name)(spark, small_dir), small_dir, sql)
+    assert_same(getattr(catalog, name)(spark, odd_dir), odd_dir, sql)
 
 
 def test_connected_components(spark, small_dir):

@@ -77,3 +77,9 @@ ORDERED = {"top_accessed_pages", "top_visitors"}
 def test_matches_reference_sql(spark, small_dir, name):
     df = getattr(catalog, name)(spark, small_dir)
     assert_same(df, small_dir, CASES[name], ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    df = getattr(catalog, name)(spark, odd_dir)
+    assert_same(df, odd_dir, CASES[name], ordered=name in ORDERED)

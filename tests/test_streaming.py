@@ -15,6 +15,7 @@ from friendlens.plans import catalog
 from friendlens.sources.tables import read_table
 from friendlens.streaming import jobs as J
 from friendlens.streaming import sessions as S
+from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = {
@@ -28,10 +29,12 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_matches_batch_sql(spark, tiny_dir, name):
-    df = getattr(catalog, name)(spark, tiny_dir)
-    assert_same(df, tiny_dir, CASES[name])
+def test_stream_matches_batch_sql(spark, name, sample):
+    base = os.path.join(data_root(), sample)
+    df = getattr(catalog, name)(spark, base)
+    assert_same(df, base, CASES[name])
 
 
 def _split_log(spark, source_dir, parts):

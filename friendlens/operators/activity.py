@@ -13,7 +13,12 @@ from friendlens.functions.columns import (
     visit_time,
     week_start,
 )
-from friendlens.operators.common import counts_with_distinct, top_k, top_k_per_group
+from friendlens.operators.common import (
+    counts_with_distinct,
+    top_k,
+    top_k_per_group,
+    with_default,
+)
 from friendlens.operators.profiles import (
     CURRENT_PROFILES_SQL,
     LATEST_CHANGES_SQL,
@@ -47,7 +52,7 @@ def top_accessed_pages(profiles: DataFrame, access_logs: DataFrame, k: int = 10)
     """
     ids = profiles.select("page_id").distinct()
     candidates = (ids.join(page_access_counts(access_logs), "page_id", "full")
-                  .select("page_id", F.coalesce("access_count", F.lit(0))
+                  .select("page_id", with_default("access_count", 0)
                           .cast("bigint").alias("access_count")))
     winners = top_k(candidates, k, F.desc("access_count"), F.asc("page_id"))
     owners = unique_profiles(
@@ -126,7 +131,7 @@ def inactive_accounts(profiles: DataFrame, access_logs: DataFrame, days: int = 9
     the never-active survive.  Being visited is not activity.
     """
     joined = with_profile_names(activity_days_all(access_logs), profiles, "full")
-    days_col = F.coalesce("days_inactive", F.lit(NEVER_ACTIVE_DAYS)).cast("bigint")
+    days_col = with_default("days_inactive", NEVER_ACTIVE_DAYS).cast("bigint")
     return (joined.select("page_id", "name", days_col.alias("days_inactive"))
             .where(F.col("days_inactive") > days))
 

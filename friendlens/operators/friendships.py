@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendlens.operators.activity import last_activity_days
-from friendlens.operators.common import counts_with_distinct
+from friendlens.operators.common import counts_with_distinct, with_default
 from friendlens.sources import landing
 from friendlens.sources.landing import parse_associate_lines, parse_profile_lines
 from friendlens.operators.profiles import (
@@ -67,7 +67,7 @@ def friend_counts(profiles: DataFrame, associates: DataFrame) -> DataFrame:
     """
     joined = with_profile_names(edge_degrees(associates), profiles, "full")
     return joined.select("page_id", "name",
-                         F.coalesce("friend_count", F.lit(0)).cast("bigint").alias("friend_count"))
+                         with_default("friend_count", 0).cast("bigint").alias("friend_count"))
 
 
 FRIEND_COUNTS_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendlens.operators.common import counts_with_distinct, sequence_within_key
+from friendlens.operators.common import counts_with_distinct, sequence_within_key, with_default
 
 PROFILE_VALUES = ["name", "nationality", "country", "hobby"]
 
@@ -63,7 +63,7 @@ def with_profile_names(facts: DataFrame, profiles: DataFrame, how: str) -> DataF
     """
     names = profiles.groupBy("page_id").agg(F.max(_blank_if_null("name")).alias("name"))
     joined = facts.join(names, "page_id", how)
-    return joined.withColumn("name", F.coalesce("name", F.lit("")))
+    return joined.withColumn("name", with_default("name", ""))
 
 
 def profiles_by_nationality(profiles: DataFrame, nationality: str) -> DataFrame:

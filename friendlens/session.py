@@ -15,6 +15,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are merged or split towards this size at run time.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Stream state (every access_id seen, every running count) can outgrow
+    # memory; RocksDB keeps it on local disk and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -25,6 +25,7 @@ from friendlens.operators.profiles import (
     UNIQUE_PROFILES_SQL,
     current_profiles,
     latest_changes,
+    profile_names,
     unique_profiles,
     with_profile_names,
 )
@@ -46,22 +47,16 @@ def top_accessed_pages(profiles: DataFrame, access_logs: DataFrame, k: int = 10)
     """The ``k`` most-visited pages with their owner's name and nationality.
 
     Candidates are every profile id (unvisited ones count 0) and every visited
-    id.  Ranking needs only ids and counts; names are looked up afterwards for
-    the ``k`` winners alone, through a semi join whose build side has exactly
-    ``k`` rows.
+    id: a full outer join of per-page visit counts with one (name,
+    nationality) per profile id, both aggregated by page_id so the join needs
+    no further shuffle.  The ranking is a ``TakeOrderedAndProject``: every task
+    keeps its own best ``k`` rows and only those are merged.
     """
-    ids = profiles.select("page_id").distinct()
-    candidates = (ids.join(page_access_counts(access_logs), "page_id", "full")
-                  .select("page_id", with_default("access_count", 0)
-                          .cast("bigint").alias("access_count")))
-    winners = top_k(candidates, k, F.desc("access_count"), F.asc("page_id"))
-    owners = unique_profiles(
-        profiles.join(F.broadcast(winners.select("page_id")), "page_id", "left_semi"))
-    ranked = winners.join(F.broadcast(owners), "page_id", "left")
-    return (ranked.select("page_id", "access_count",
-                          F.coalesce("name", F.lit("")).alias("name"),
-                          F.coalesce("nationality", F.lit("")).alias("nationality"))
-            .orderBy(F.desc("access_count"), F.asc("page_id")))
+    owners = profile_names(profiles)
+    candidates = owners.join(page_access_counts(access_logs), "page_id", "full").select(
+        "page_id", with_default("access_count", 0).cast("bigint").alias("access_count"),
+        with_default("name", "").alias("name"), with_default("nationality", "").alias("nationality"))
+    return top_k(candidates, k, F.desc("access_count"), F.asc("page_id"))
 
 
 TOP_ACCESSED_PAGES_SQL = f"""
@@ -260,15 +255,15 @@ FROM access_logs GROUP BY accessed
 
 
 def top_visitors(profiles: DataFrame, access_logs: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` accounts making the most visits, with distinct pages and name."""
-    winners = top_k(visitor_activity(access_logs), k,
-                    F.desc("total_accesses"), F.asc("page_id"))
-    owners = unique_profiles(
-        profiles.join(F.broadcast(winners.select("page_id")), "page_id", "left_semi"))
-    return (winners.join(F.broadcast(owners.select("page_id", "name")), "page_id", "left")
-            .select("page_id", F.col("total_accesses").alias("visits"), "distinct_pages",
-                    F.coalesce("name", F.lit("")).alias("name"))
-            .orderBy(F.desc("visits"), F.asc("page_id")))
+    """The ``k`` accounts making the most visits, with distinct pages and name.
+
+    Visit counts and the profile names are both aggregated by page_id, so the
+    left join needs no further shuffle; the ranking keeps ``k`` rows per task.
+    """
+    named = with_profile_names(visitor_activity(access_logs), profiles, "left")
+    ranked = named.select("page_id", F.col("total_accesses").alias("visits"),
+                          "distinct_pages", "name")
+    return top_k(ranked, k, F.desc("visits"), F.asc("page_id"))
 
 
 TOP_VISITORS_SQL = f"""

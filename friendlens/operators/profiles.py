@@ -46,8 +46,14 @@ WHERE rn = 1
 
 
 def profile_names(profiles: DataFrame) -> DataFrame:
-    """page_id, name and nationality of each id's chosen profile."""
-    return unique_profiles(profiles).select("page_id", "name", "nationality")
+    """page_id, name and nationality of each id's chosen profile.
+
+    The chosen row has the greatest name and then nationality, so only those
+    two columns are read and compared.
+    """
+    best = F.max(F.struct(_blank_if_null("name").alias("name"),
+                          _blank_if_null("nationality").alias("nationality"))).alias("p")
+    return profiles.groupBy("page_id").agg(best).select("page_id", "p.name", "p.nationality")
 
 
 def with_profile_names(facts: DataFrame, profiles: DataFrame, how: str) -> DataFrame:

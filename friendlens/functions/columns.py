@@ -21,9 +21,10 @@ NEVER_ACTIVE_DAYS = 2147483647
 MINUTES_PER_DAY = 24 * 60
 
 # Ids in landing lines: plain decimal digits, no sign, blank or leading zero.
-PLAIN_ID_PATTERN = r"^(0|[1-9][0-9]*)$"
+# \z anchors at the very end; $ would also accept a trailing line terminator.
+PLAIN_ID_PATTERN = r"^(0|[1-9][0-9]*)\z"
 # Ages in landing lines: an optional sign, then decimal digits.
-SIGNED_INT_PATTERN = r"^[+-]?[0-9]+$"
+SIGNED_INT_PATTERN = r"^[+-]?[0-9]+\z"
 INT32_MIN, INT32_MAX = -2147483648, 2147483647
 
 
@@ -33,8 +34,12 @@ def field(fields: Column, i: int) -> Column:
 
 
 def strip_carriage_return(line: Column) -> Column:
-    """Remove one trailing carriage return, as left by CRLF line ends."""
-    return F.regexp_replace(line, r"\r$", "")
+    """Remove one trailing carriage return, as left by CRLF line ends.
+
+    ``\\z`` is the very end of the text; ``$`` would also match before a final
+    carriage return and so remove two of them.
+    """
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def parse_plain_id(text: Column) -> Column:

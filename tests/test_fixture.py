@@ -155,10 +155,11 @@ def test_landing_reasons(spark):
         (7, "access_logs", ""), (8, "access_logs", "1,2,3,view"),
         (9, "associates", " 1,2,3"), (10, "profiles", "pageID,name,nationality,country,hobby"),
         (11, "access_logs", "1,2,3,view,-0"), (12, "access_logs", "1,2,3,view, 5"),
+        (13, "access_logs", "1,2,3,view,7\r\r"), (14, "associates", "\r"),
     ], "line_id bigint, source string, line string")
     reasons = {r.line_id: r.reason for r in landing.rejected_raw_lines(raw).collect()}
     assert reasons == {2: "too_few_fields", 3: "bad_id", 4: "bad_age", 6: "bad_age",
-                       9: "bad_id", 10: "bad_id", 12: "bad_age"}
+                       9: "bad_id", 10: "bad_id", 12: "bad_age", 13: "bad_age"}
     ages = {r.line_id: r.age_minutes for r in landing.parse_access_log_lines(raw).collect()}
     assert ages == {1: 5, 5: 12, 8: None, 11: 0}
 

@@ -487,3 +487,37 @@ SELECT page_id, MIN(visit_time) AS session_start, MAX(visit_time) AS session_end
        COUNT(*) AS visits, COUNT(DISTINCT accessed) AS distinct_pages
 FROM n GROUP BY page_id, sid
 """
+
+
+def country_visit_flows(profiles: DataFrame, access_logs: DataFrame) -> DataFrame:
+    """Visits from residents of one country to pages of residents of another.
+
+    Each visit is attributed to the visitor's and the page owner's country of
+    residence (from the chosen profile, exact text); visits where either side
+    has no profile or no country are left out.  The log is first reduced to
+    one row per (visitor, page) with its count, so a very popular page or a
+    very active visitor costs one row per pair before the two joins.
+    """
+    per_pair = (access_logs.groupBy("accessor", "accessed")
+                .agg(F.count(F.lit(1)).alias("_visits")))
+    countries = unique_profiles(profiles).where(F.col("country").isNotNull())
+    origin = countries.select(F.col("page_id").alias("accessor"),
+                              F.col("country").alias("from_country"))
+    target = countries.select(F.col("page_id").alias("accessed"),
+                              F.col("country").alias("to_country"))
+    flows = per_pair.join(origin, "accessor").join(target, "accessed")
+    # Distinct visitors in two levels: a country pair holds many visitors.
+    per_visitor = (flows.groupBy("from_country", "to_country", "accessor")
+                   .agg(F.sum("_visits").alias("_visits")))
+    return (per_visitor.groupBy("from_country", "to_country")
+            .agg(F.sum("_visits").alias("visits"), F.count(F.lit(1)).alias("visitors")))
+
+
+COUNTRY_VISIT_FLOWS_SQL = f"""
+WITH u AS ({UNIQUE_PROFILES_SQL})
+SELECT a.country AS from_country, b.country AS to_country, COUNT(*) AS visits,
+       COUNT(DISTINCT l.accessor) AS visitors
+FROM access_logs l JOIN u a ON a.page_id = l.accessor JOIN u b ON b.page_id = l.accessed
+WHERE a.country IS NOT NULL AND b.country IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -460,3 +460,9 @@ def two_hop_reach(spark, base_dir):
 def friend_recommendations(spark, base_dir, k: int = 10):
     """Up to k non-friends sharing the most friends, per person."""
     return graph.friend_recommendations(_t(spark, base_dir, "associates"), k)
+
+
+def country_visit_flows(spark, base_dir):
+    """Visits and visitors from each residence country to each page-owner country."""
+    return activity.country_visit_flows(_t(spark, base_dir, "profiles"),
+                                        _t(spark, base_dir, "access_logs"))

@@ -59,6 +59,7 @@ CASES = {
     "orphan_activity_ids": A.ORPHAN_ACTIVITY_IDS_SQL,
     "inactive_share_by_country": A.INACTIVE_SHARE_BY_COUNTRY_SQL,
     "visits_to_deleted_profiles": A.VISITS_TO_DELETED_PROFILES_SQL,
+    "country_visit_flows": A.COUNTRY_VISIT_FLOWS_SQL,
     "parse_profile_lines": L.PARSE_PROFILE_LINES_SQL,
     "parse_associate_lines": L.PARSE_ASSOCIATE_LINES_SQL,
     "parse_access_log_lines": L.PARSE_ACCESS_LOG_LINES_SQL,

@@ -72,3 +72,8 @@ def test_result_independent_of_partitions(spark, tiny_dir, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, tiny_dir):
+    plan = plan_text(catalog.top_pages_per_country(spark, tiny_dir))
+    assert plan.count("WindowGroupLimit") >= 2

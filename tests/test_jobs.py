@@ -37,3 +37,22 @@ def test_batch_merge_is_idempotent(spark, tiny_dir):
     assert jobs.main(args) == 0
     again = versioned.read_committed(spark, out, ACCESS_LOGS_SCHEMA)
     assert again.count() == n
+
+
+def test_text_input_job_and_malformed_exit(spark):
+    # Made-up profile lines; the second file holds a line with too few fields.
+    folder = tempfile.mkdtemp(prefix="job-text-")
+    good = os.path.join(folder, "good.csv")
+    bad = os.path.join(folder, "bad.csv")
+    with open(good, "w", encoding="utf-8") as f:
+        f.write("1,An Le,Viet Nam,84,chess\n3,Cy,Viet Nam,1,\n4,Di,viet nam,84,chess\n")
+    with open(bad, "w", encoding="utf-8") as f:
+        f.write("1,An Le,Viet Nam,84,chess\n7,Gus\n")
+    out = os.path.join(folder, "vn")
+    args = ["nationality_members", "--profiles-text", good, "--nationality", "Viet Nam"]
+    assert jobs.main(args + ["--out", out]) == 0
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["1\tAn Le chess", "3\tCy "]
+    bad_args = ["nationality_members", "--profiles-text", bad, "--nationality", "Viet Nam"]
+    assert jobs.main(bad_args + ["--out", os.path.join(folder, "bad_out")]) == 1
+    assert jobs.main(bad_args + ["--on-malformed", "drop",
+                                 "--out", os.path.join(folder, "dropped")]) == 0

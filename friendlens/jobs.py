@@ -111,7 +111,8 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         # the same command again resumes from the recorded progress.
         if not args.tables:
             raise SystemExit("streaming jobs read --tables")
-        STREAMING_JOBS[job](spark, args.tables, out)
+        STREAMING_JOBS[job](spark, args.tables, out,
+                            max_files_per_trigger=args.max_files_per_trigger)
     else:
         raise SystemExit(f"unknown job {job!r}")
 
@@ -165,6 +166,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--nationality", default="Brazil")
     p.add_argument("--k", type=int, default=10)
     p.add_argument("--days", type=int, default=90)
+    p.add_argument("--max-files-per-trigger", type=int,
+                   help="streaming jobs: files per micro-batch, to bound a backlog")
     p.add_argument("--master")
     return p
 

@@ -55,7 +55,8 @@ def top_accessed_pages(profiles: DataFrame, access_logs: DataFrame, k: int = 10)
     owners = profile_names(profiles)
     candidates = owners.join(page_access_counts(access_logs), "page_id", "full").select(
         "page_id", with_default("access_count", 0).cast("bigint").alias("access_count"),
-        with_default("name", "").alias("name"), with_default("nationality", "").alias("nationality"))
+        with_default("name", "").alias("name"),
+        with_default("nationality", "").alias("nationality"))
     return top_k(candidates, k, F.desc("access_count"), F.asc("page_id"))
 
 

@@ -138,41 +138,53 @@ def run_appended(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame
     return read_appended(spark, out)
 
 
-def streaming_page_access_counts(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
-    stream = page_access_count_updates(stream_table(spark, base_dir, "access_logs"))
+def streaming_page_access_counts(spark: SparkSession, base_dir: str, work: str,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    source = stream_table(spark, base_dir, "access_logs", max_files_per_trigger)
+    stream = page_access_count_updates(source)
     return run_keyed(spark, stream, ["page_id"], work)
 
 
-def streaming_friend_counts(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
-    stream = friend_count_updates(stream_table(spark, base_dir, "associates"))
+def streaming_friend_counts(spark: SparkSession, base_dir: str, work: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    source = stream_table(spark, base_dir, "associates", max_files_per_trigger)
+    stream = friend_count_updates(source)
     return run_keyed(spark, stream, ["page_id"], work)
 
 
-def streaming_last_visit(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
-    stream = last_visit_updates(stream_table(spark, base_dir, "access_logs"))
+def streaming_last_visit(spark: SparkSession, base_dir: str, work: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    source = stream_table(spark, base_dir, "access_logs", max_files_per_trigger)
+    stream = last_visit_updates(source)
     return run_keyed(spark, stream, ["page_id"], work)
 
 
 def hourly_page_visits(spark: SparkSession, base_dir: str, work: str,
-                       lateness: str | None = None) -> DataFrame:
-    stream = hourly_visit_updates(stream_table(spark, base_dir, "access_logs"), lateness)
+                       lateness: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    source = stream_table(spark, base_dir, "access_logs", max_files_per_trigger)
+    stream = hourly_visit_updates(source, lateness)
     if lateness:
         return run_appended(spark, stream, work)
     return run_keyed(spark, stream, ["window_start", "page_id"], work)
 
 
-def streaming_dedup_access_logs(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
-    stream = first_delivery(stream_table(spark, base_dir, "access_logs"))
+def streaming_dedup_access_logs(spark: SparkSession, base_dir: str, work: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    source = stream_table(spark, base_dir, "access_logs", max_files_per_trigger)
+    stream = first_delivery(source)
     return run_appended(spark, stream, work)
 
 
-def streaming_current_profiles(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
+def streaming_current_profiles(spark: SparkSession, base_dir: str, work: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Profiles kept current from the streamed edit feed.
 
     The stream maintains the deciding change per page_id; the profiles table
     as it stands is the base profiles with those changes applied.
     """
-    stream = deciding_change_updates(stream_table(spark, base_dir, "profile_changes"))
+    source = stream_table(spark, base_dir, "profile_changes", max_files_per_trigger)
+    stream = deciding_change_updates(source)
     latest = run_keyed(spark, stream, ["page_id"], work)
     base = unique_profiles(read_table(spark, base_dir, "profiles"))
     return apply_latest_changes(base, latest)

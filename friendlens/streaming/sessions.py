@@ -43,9 +43,10 @@ def current_sessions(spark: SparkSession, sessions_root: str) -> DataFrame:
 
 
 def visit_sessions(spark: SparkSession, base_dir: str, work: str,
-                   gap_minutes: int = 30) -> DataFrame:
+                   gap_minutes: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
     visits_root, sessions_root = f"{work}/visits", f"{work}/sessions"
-    stream = first_delivery(stream_table(spark, base_dir, "access_logs"))
+    source = stream_table(spark, base_dir, "access_logs", max_files_per_trigger)
+    stream = first_delivery(source)
     run(stream, "append", session_updater(spark, visits_root, sessions_root, gap_minutes),
         f"{work}/checkpoint")
     return current_sessions(spark, sessions_root)

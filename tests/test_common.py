@@ -10,7 +10,8 @@ from friendlens.operators.common import counts_with_distinct, sequence_within_ke
 
 def test_sequence_within_a_hot_key(spark):
     # Made-up rows: key 1 holds most rows so it spans several range partitions.
-    rows = [(1, i, i % 7) for i in range(3000)] + [(k, i, i) for k in range(2, 40) for i in range(5)]
+    rows = [(1, i, i % 7) for i in range(3000)]
+    rows += [(k, i, i) for k in range(2, 40) for i in range(5)]
     df = spark.createDataFrame(rows, "k bigint, t bigint, v bigint").repartition(8)
     got = (sequence_within_key(df, "k", ["t"], ["v"], num_partitions=8)
            .select("k", "t", "_seq", "_next_v"))

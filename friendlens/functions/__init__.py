@@ -1,11 +1,13 @@
 """Column expressions shared by the queries; all are built-in Spark SQL."""
 
 from friendlens.functions.columns import (
+    EXPORT_EPOCH_SECONDS,
     EXPORT_INSTANT,
     NEVER_ACTIVE_DAYS,
     days_from_minutes,
     field,
     format_mean,
+    hour_start,
     parse_age,
     parse_plain_id,
     report_line,
@@ -15,5 +17,4 @@ from friendlens.functions.columns import (
     visit_epoch_seconds,
     visit_time,
     week_start,
-    hour_start,
 )

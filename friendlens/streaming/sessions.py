@@ -1,9 +1,9 @@
 """Visit sessions kept current while the log streams in.
 
 Each micro-batch first drops re-delivered rows (the state remembers every
-access_id), appends the new visits to a visits table, and then recomputes
-the sessions of only the visitors it touched, from their whole stored
-history.  A late row therefore joins, extends or merges the sessions it
+access_id), appends the new visits to a visits table partitioned by visitor
+bucket, and then recomputes the sessions of only the visitors it touched,
+from their whole stored history in the buckets it touched.  A late row therefore joins, extends or merges the sessions it
 belongs to, however late it is.  The sessions of a visitor are replaced as a
 set: the newest batch that touched the visitor holds their current sessions.
 Both tables are written per batch id with overwrite, so a replayed batch
@@ -20,14 +20,25 @@ from friendlens.streaming.jobs import first_delivery, run, stream_table
 from friendlens.streaming.sinks import BATCH_COLUMN
 
 
+# Stored visits are partitioned by a hash bucket of the visitor, so a batch
+# reads back only the buckets of the visitors it touched.
+VISITOR_BUCKETS = 64
+
+
 def session_updater(spark: SparkSession, visits_root: str, sessions_root: str,
-                    gap_minutes: int = 30):
+                    gap_minutes: int = 30, buckets: int = VISITOR_BUCKETS):
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = timed_visits(batch)
-        fresh.write.mode("overwrite").parquet(f"{visits_root}/{BATCH_COLUMN}={batch_id}")
-        stored = spark.read.parquet(visits_root).where(F.col(BATCH_COLUMN) <= batch_id)
+        bucket = F.pmod(F.xxhash64("page_id"), F.lit(buckets)).cast("int")
+        fresh = timed_visits(batch).withColumn("bucket", bucket)
+        (fresh.write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{visits_root}/{BATCH_COLUMN}={batch_id}"))
+        # At most `buckets` values, so the list passed back is bounded.
+        hit = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+        stored = (spark.read.parquet(visits_root)
+                  .where((F.col(BATCH_COLUMN) <= batch_id) & F.col("bucket").isin(hit)))
         touched = fresh.select("page_id").distinct()
-        history = stored.join(touched, "page_id", "left_semi").drop(BATCH_COLUMN)
+        history = (stored.join(touched, "page_id", "left_semi")
+                   .drop(BATCH_COLUMN, "bucket"))
         (sessionize(history, gap_minutes).write.mode("overwrite")
          .parquet(f"{sessions_root}/{BATCH_COLUMN}={batch_id}"))
 

@@ -113,12 +113,18 @@ def deciding_change_updates(changes: DataFrame) -> DataFrame:
                     *[f"c.{v}" for v in PROFILE_VALUES]))
 
 
-def first_delivery(visits: DataFrame) -> DataFrame:
-    """Each access_id once, however far apart its copies arrive.
-
-    The state keeps every access_id seen; no watermark bounds it, so a copy
-    arriving any time later is still recognised.
+def first_delivery(visits: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Each access_id once.
+
+    By default the state keeps every access_id seen, so a copy arriving any
+    time later is still recognised.  When copies are known to arrive within a
+    delay of the original's ``logged_at`` (copies carry the same value), pass
+    it as ``copies_within`` (for example ``'1 day'``): an id's state is then
+    dropped once the watermark passes that delay, which bounds the state.
     """
+    if copies_within:
+        return (visits.withWatermark("logged_at", copies_within)
+                .dropDuplicatesWithinWatermark(["access_id"]))
     return visits.dropDuplicates(["access_id"])
 
 
@@ -170,9 +176,10 @@ def hourly_page_visits(spark: SparkSession, base_dir: str, work: str,
 
 
 def streaming_dedup_access_logs(spark: SparkSession, base_dir: str, work: str,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None,
+                                copies_within: str | None = None) -> DataFrame:
     source = stream_table(spark, base_dir, "access_logs", max_files_per_trigger)
-    stream = first_delivery(source)
+    stream = first_delivery(source, copies_within)
     return run_appended(spark, stream, work)
 
 

@@ -118,3 +118,11 @@ def test_streaming_job_resumes_from_its_folder(spark, tiny_dir):
     from friendlens.streaming.sinks import read_changelog
     assert_same(read_changelog(spark, f"{out}/table", ["page_id"]), tiny_dir,
                 J.STREAMING_PAGE_ACCESS_COUNTS_SQL)
+
+
+def test_dedup_with_bounded_state(spark, tiny_dir):
+    # Copies in this sample arrive well within a year of the original's
+    # logged_at, so bounded-state deduplication gives the exact result.
+    work = tempfile.mkdtemp(prefix="dedup-")
+    df = J.streaming_dedup_access_logs(spark, tiny_dir, work, copies_within="365 days")
+    assert_same(df, tiny_dir, J.STREAMING_DEDUP_ACCESS_LOGS_SQL)

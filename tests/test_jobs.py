@@ -56,3 +56,18 @@ def test_text_input_job_and_malformed_exit(spark):
     assert jobs.main(bad_args + ["--out", os.path.join(folder, "bad_out")]) == 1
     assert jobs.main(bad_args + ["--on-malformed", "drop",
                                  "--out", os.path.join(folder, "dropped")]) == 0
+
+
+def test_uncommitted_part_is_invisible_and_replaced(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="parts-"), "table")
+    schema = "k bigint, v string"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], schema)
+    assert versioned.commit_part(spark, root, first) == 0
+    # A crashed run: part 1 written, its commit marker never was.
+    spark.createDataFrame([(3, "junk"), (4, "junk")], schema).write.parquet(f"{root}/part=1")
+    seen = versioned.read_committed(spark, root, schema)
+    assert sorted(tuple(r) for r in seen.collect()) == [(1, "a"), (2, "b")]
+    rerun = spark.createDataFrame([(3, "c")], schema)
+    assert versioned.commit_part(spark, root, rerun) == 1
+    seen = versioned.read_committed(spark, root, schema)
+    assert sorted(tuple(r) for r in seen.collect()) == [(1, "a"), (2, "b"), (3, "c")]

@@ -92,10 +92,16 @@ def raw_friend_counts(raw_lines: DataFrame) -> DataFrame:
 def average_friend_count(profiles: DataFrame, associates: DataFrame) -> DataFrame:
     """One row: the mean friend count over every id, zeros included.
 
-    Null when there are no ids at all.
+    Every friendship row adds two ends, so the mean is twice the row count
+    over the number of distinct ids in profiles or at either end.  That needs
+    only the id columns: no names and no join.  Null when there are no ids.
     """
-    return (friend_counts(profiles, associates)
-            .agg(F.avg("friend_count").cast("double").alias("average")))
+    ids = (profiles.select(F.col("page_id").alias("id"))
+           .unionByName(associates.select(F.explode(F.array("person_a", "person_b")).alias("id")))
+           .distinct().agg(F.count(F.lit(1)).alias("_ids")))
+    ends = associates.agg(F.count(F.lit(1)) * 2).scalar()
+    return ids.select(F.when(F.col("_ids") > 0, ends / F.col("_ids")).cast("double")
+                      .alias("average"))
 
 
 AVERAGE_FRIEND_COUNT_SQL = f"""

@@ -77,3 +77,13 @@ def test_result_independent_of_partitions(spark, tiny_dir, name):
 def test_per_group_top_k_limits_before_the_shuffle(spark, tiny_dir):
     plan = plan_text(catalog.top_pages_per_country(spark, tiny_dir))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("name", [
+    "nationality_members", "country_profile_counts", "top_accessed_pages", "friend_counts",
+    "repeat_visitors", "unvisited_friendships", "inactive_accounts",
+    "above_average_friend_counts", "average_friend_count"])
+def test_report_queries_need_no_window(spark, tiny_dir, name):
+    # A window without a partition key would pull every row into one task;
+    # these queries are pure aggregations, joins and a top-k.
+    assert "Window" not in plan_text(getattr(catalog, name)(spark, tiny_dir))

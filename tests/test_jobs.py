@@ -71,3 +71,12 @@ def test_uncommitted_part_is_invisible_and_replaced(spark):
     assert versioned.commit_part(spark, root, rerun) == 1
     seen = versioned.read_committed(spark, root, schema)
     assert sorted(tuple(r) for r in seen.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_top_pages_report_keeps_rank_order(spark, tiny_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="job-"), "top")
+    assert jobs.main(["top_accessed_pages", "--tables", tiny_dir, "--out", out]) == 0
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert len(lines) == 10
+    counts = [int(line.split("\t")[1].split(" ")[0]) for line in lines]
+    assert counts == sorted(counts, reverse=True)

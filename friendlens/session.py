@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Shuffle partitions are merged or split towards this size at run time.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Broadcast a join side only when its size has been measured at run time
+    # (after its shuffle stage), never on a planning estimate from file sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Stream state (every access_id seen, every running count) can outgrow
     # memory; RocksDB keeps it on local disk and checkpoints it incrementally.
     "spark.sql.streaming.stateStore.providerClass":

@@ -14,24 +14,33 @@ def _blank_if_null(name: str):
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def unique_profiles(profiles: DataFrame) -> DataFrame:
-    """Exactly one profile per page_id.
+def chosen_profiles(profiles: DataFrame) -> DataFrame:
+    """The chosen row of each page_id, with every value as stored.
 
     Among several rows of one id the greatest (name, nationality, country,
     hobby) wins, comparing code points with null read as ''.  The pick is a
     ``max`` over a struct, so it is partially aggregated before the shuffle and
-    does not depend on row order.  Null name and nationality come out as ''.
+    does not depend on row order.
     """
     e = _blank_if_null
     best = F.max(F.struct(
-        e("name").alias("name"), e("nationality").alias("nationality"),
+        e("name").alias("_name_key"), e("nationality").alias("_nationality_key"),
         e("country").alias("_country_key"), e("hobby").alias("_hobby_key"),
         F.col("country").alias("country"), F.col("hobby").alias("hobby"),
+        F.col("name").alias("name"), F.col("nationality").alias("nationality"),
     )).alias("p")
     return (profiles.groupBy("page_id").agg(best)
             .select("page_id", "p.name", "p.nationality", "p.country", "p.hobby"))
 
 
+def unique_profiles(profiles: DataFrame) -> DataFrame:
+    """Exactly one profile per page_id: the chosen row, null name and
+    nationality shown as ''."""
+    return chosen_profiles(profiles).select(
+        "page_id", _blank_if_null("name").alias("name"),
+        _blank_if_null("nationality").alias("nationality"), "country", "hobby")
+
+
 UNIQUE_PROFILES_SQL = """
 SELECT page_id, name, nationality, country, hobby FROM (
   SELECT page_id, COALESCE(name, '') AS name, COALESCE(nationality, '') AS nationality,
@@ -119,18 +128,29 @@ FROM u GROUP BY 1
 
 
 def country_nationality_counts(profiles: DataFrame) -> DataFrame:
-    """People per exact (country, nationality) pair over unique profiles.
+    """People per exact (country, nationality) pair of each id's chosen row.
 
-    The chosen profile already turns a null nationality into '', which is
-    where null and '' meet; country keeps its nulls.
+    Values are compared as stored: case, blanks and Unicode matter, and null
+    is a value of its own in either column, apart from ''.
     """
-    return (unique_profiles(profiles).groupBy("country", "nationality")
+    return (chosen_profiles(profiles).groupBy("country", "nationality")
             .agg(F.count(F.lit(1)).alias("people")))
 
 
+CHOSEN_PROFILES_SQL = """
+SELECT page_id, name, nationality, country, hobby FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY page_id
+           ORDER BY COALESCE(name, '') DESC, COALESCE(nationality, '') DESC,
+                    COALESCE(country, '') DESC, COALESCE(hobby, '') DESC,
+                    country DESC NULLS LAST, hobby DESC NULLS LAST,
+                    name DESC NULLS LAST, nationality DESC NULLS LAST) AS rn
+  FROM profiles) t
+WHERE rn = 1
+"""
+
 COUNTRY_NATIONALITY_COUNTS_SQL = f"""
-WITH u AS ({UNIQUE_PROFILES_SQL})
-SELECT country, nationality, COUNT(*) AS people FROM u GROUP BY country, nationality
+WITH c AS ({CHOSEN_PROFILES_SQL})
+SELECT country, nationality, COUNT(*) AS people FROM c GROUP BY country, nationality
 """
 
 

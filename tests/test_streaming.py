@@ -126,3 +126,22 @@ def test_dedup_with_bounded_state(spark, tiny_dir):
     work = tempfile.mkdtemp(prefix="dedup-")
     df = J.streaming_dedup_access_logs(spark, tiny_dir, work, copies_within="365 days")
     assert_same(df, tiny_dir, J.STREAMING_DEDUP_ACCESS_LOGS_SQL)
+
+
+def test_current_profiles_resume(spark, tiny_dir):
+    work = tempfile.mkdtemp(prefix="profiles-resume-")
+    base = os.path.join(work, "tables")
+    feed = read_table(spark, tiny_dir, "profile_changes").orderBy("change_id").collect()
+    schema = read_table(spark, tiny_dir, "profile_changes").schema
+    read_table(spark, tiny_dir, "profiles").write.parquet(os.path.join(base, "profiles.parquet"))
+    table = os.path.join(base, "profile_changes.parquet")
+    size = (len(feed) + 3) // 4
+    chunks = [feed[i:i + size] for i in range(0, len(feed), size)]
+    state = os.path.join(work, "state")
+    for part, rows in enumerate(chunks):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(table)
+        time.sleep(1.1)  # files arrive in order of modification time
+        if part == 1:
+            J.streaming_current_profiles(spark, base, state, max_files_per_trigger=1)
+    result = J.streaming_current_profiles(spark, base, state, max_files_per_trigger=1)
+    assert_same(result, tiny_dir, P.CURRENT_PROFILES_SQL)

@@ -60,6 +60,7 @@ def _report(df: DataFrame, out: str, key: str, *values: str, byte_order=False) -
 
 
 def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the job named in ``args`` and write its output to ``args.out``."""
     i = Inputs(spark, args)
     job, out = args.job, args.out
     if job == "nationality_members":
@@ -155,6 +156,7 @@ def _merge_batch(spark: SparkSession, i: Inputs, job: str, out: str) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
+    """Command-line arguments of the jobs."""
     p = argparse.ArgumentParser(prog="friendlens.jobs", description=__doc__.splitlines()[0])
     p.add_argument("job")
     p.add_argument("--out", required=True, help="output folder; must not exist for reports")
@@ -173,6 +175,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job; 0 on success, 1 on any failure."""
     args = parser().parse_args(argv)
     spark = build_session(master=args.master, app_name=f"friendlens-{args.job}")
     try:

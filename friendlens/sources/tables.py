@@ -55,6 +55,7 @@ SCHEMAS = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``base_dir``: ``<base_dir>/<name>.parquet``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -72,4 +73,5 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of ``base_dir`` in the order named."""
     return [read_table(spark, base_dir, n) for n in names]

@@ -146,6 +146,7 @@ def run_appended(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame
 
 def streaming_page_access_counts(spark: SparkSession, base_dir: str, work: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the per-page visit counts over the streamed log under ``work``."""
     source = stream_table(spark, base_dir, "access_logs", max_files_per_trigger)
     stream = page_access_count_updates(source)
     return run_keyed(spark, stream, ["page_id"], work)
@@ -153,6 +154,7 @@ def streaming_page_access_counts(spark: SparkSession, base_dir: str, work: str,
 
 def streaming_friend_counts(spark: SparkSession, base_dir: str, work: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the per-id friendship-end counts over the streamed table under ``work``."""
     source = stream_table(spark, base_dir, "associates", max_files_per_trigger)
     stream = friend_count_updates(source)
     return run_keyed(spark, stream, ["page_id"], work)
@@ -160,6 +162,7 @@ def streaming_friend_counts(spark: SparkSession, base_dir: str, work: str,
 
 def streaming_last_visit(spark: SparkSession, base_dir: str, work: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run per-visitor visits and latest visit time over the streamed log."""
     source = stream_table(spark, base_dir, "access_logs", max_files_per_trigger)
     stream = last_visit_updates(source)
     return run_keyed(spark, stream, ["page_id"], work)
@@ -168,6 +171,7 @@ def streaming_last_visit(spark: SparkSession, base_dir: str, work: str,
 def hourly_page_visits(spark: SparkSession, base_dir: str, work: str,
                        lateness: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run visits per page and UTC hour over the streamed log."""
     source = stream_table(spark, base_dir, "access_logs", max_files_per_trigger)
     stream = hourly_visit_updates(source, lateness)
     if lateness:
@@ -178,6 +182,7 @@ def hourly_page_visits(spark: SparkSession, base_dir: str, work: str,
 def streaming_dedup_access_logs(spark: SparkSession, base_dir: str, work: str,
                                 max_files_per_trigger: int | None = None,
                                 copies_within: str | None = None) -> DataFrame:
+    """Run the deduplicating stream over the log; return the emitted rows."""
     source = stream_table(spark, base_dir, "access_logs", max_files_per_trigger)
     stream = first_delivery(source, copies_within)
     return run_appended(spark, stream, work)

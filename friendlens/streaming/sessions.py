@@ -27,6 +27,8 @@ VISITOR_BUCKETS = 64
 
 def session_updater(spark: SparkSession, visits_root: str, sessions_root: str,
                     gap_minutes: int = 30, buckets: int = VISITOR_BUCKETS):
+    """A ``foreachBatch`` function storing new visits and rewriting the
+    sessions of the visitors they touch, both under the batch id."""
     def update(batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64("page_id"), F.lit(buckets)).cast("int")
         fresh = timed_visits(batch).withColumn("bucket", bucket)
@@ -55,6 +57,7 @@ def current_sessions(spark: SparkSession, sessions_root: str) -> DataFrame:
 
 def visit_sessions(spark: SparkSession, base_dir: str, work: str,
                    gap_minutes: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the session stream over the log under ``work``; return current sessions."""
     visits_root, sessions_root = f"{work}/visits", f"{work}/sessions"
     source = stream_table(spark, base_dir, "access_logs", max_files_per_trigger)
     stream = first_delivery(source)

@@ -27,6 +27,8 @@ def _adjacency(spark, base_dir):
 @pytest.mark.parametrize("name,sql", [
     ("triangle_counts", G.TRIANGLE_COUNTS_SQL),
     ("mutual_friend_counts", G.MUTUAL_FRIEND_COUNTS_SQL),
+    ("two_hop_reach", G.TWO_HOP_REACH_SQL),
+    ("friend_recommendations", G.FRIEND_RECOMMENDATIONS_SQL),
 ])
 def test_triangles_match_sql(spark, small_dir, odd_dir, name, sql):
     assert_same(getattr(catalog, name)(spark, small_dir), small_dir, sql)

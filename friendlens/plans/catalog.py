@@ -466,3 +466,6 @@ def country_visit_flows(spark, base_dir):
     """Visits and visitors from each residence country to each page-owner country."""
     return activity.country_visit_flows(_t(spark, base_dir, "profiles"),
                                         _t(spark, base_dir, "access_logs"))
+
+
+HOP_DISTANCES_SQL = graph.hop_distances_sql(DEFAULT_HOP_SOURCE)

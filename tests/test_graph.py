@@ -169,3 +169,12 @@ def test_friend_recommendations(spark, small_dir, heavy_degree):
     df = G.friend_recommendations(read_table(spark, small_dir, "associates"), 10, heavy_degree)
     got = {tuple(r) for r in df.collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("hop_distances", catalog.HOP_DISTANCES_SQL),
+    ("connected_components", G.CONNECTED_COMPONENTS_SQL),
+])
+def test_traversals_match_sql(spark, small_dir, odd_dir, name, sql):
+    assert_same(getattr(catalog, name)(spark, small_dir), small_dir, sql)
+    assert_same(getattr(catalog, name)(spark, odd_dir), odd_dir, sql)

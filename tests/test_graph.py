@@ -174,6 +174,7 @@ def test_friend_recommendations(spark, small_dir, heavy_degree):
 @pytest.mark.parametrize("name,sql", [
     ("hop_distances", catalog.HOP_DISTANCES_SQL),
     ("connected_components", G.CONNECTED_COMPONENTS_SQL),
+    ("k_core_numbers", G.K_CORE_NUMBERS_SQL),
 ])
 def test_traversals_match_sql(spark, small_dir, odd_dir, name, sql):
     assert_same(getattr(catalog, name)(spark, small_dir), small_dir, sql)

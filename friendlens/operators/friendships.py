@@ -206,16 +206,34 @@ WHERE NOT EXISTS (SELECT 1 FROM access_logs l
 """
 
 
+# Rows regenerated per chunk when expanding a per-person count back into rows.
+EXPAND_CHUNK = 10000
+
+
+def _unvisited_counts(associates: DataFrame, access_logs: DataFrame) -> DataFrame:
+    """Unvisited directed friendship pairs per person (partially aggregated)."""
+    return (unvisited_pairs(associates, access_logs).groupBy("page_id")
+            .agg(F.count(F.lit(1)).alias("unvisited")))
+
+
 def unvisited_friendships(profiles: DataFrame, associates: DataFrame,
                           access_logs: DataFrame) -> DataFrame:
     """One row per unvisited friend, holding only the person and their name.
 
-    A person with three unvisited friends appears three times.  The last join
-    is keyed by the person; AQE splits it when one person has a very large
-    number of friends.
+    A person with three unvisited friends appears three times.  The pairs are
+    counted per person first, so only one row per person meets the profile
+    names, however many friends a person has; the rows are then regenerated
+    in place from the count, in chunks of at most ``EXPAND_CHUNK`` so no row
+    holds an unbounded array.
     """
-    pairs = unvisited_pairs(associates, access_logs).select("page_id")
-    return with_profile_names(pairs, profiles, "left").select("page_id", "name")
+    named = with_profile_names(_unvisited_counts(associates, access_logs), profiles, "left")
+    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                 ((F.col("unvisited") - 1) / EXPAND_CHUNK).cast("bigint")))
+    chunks = named.select("page_id", "name", "unvisited", chunk.alias("_chunk"))
+    size = F.least(F.lit(EXPAND_CHUNK).cast("bigint"),
+                   F.col("unvisited") - F.col("_chunk") * EXPAND_CHUNK).cast("int")
+    return (chunks.select("page_id", "name", F.explode(F.array_repeat(F.lit(0), size)))
+            .select("page_id", "name"))
 
 
 UNVISITED_FRIENDSHIPS_SQL = f"""
@@ -232,8 +250,7 @@ def unvisited_friend_counts(profiles: DataFrame, associates: DataFrame,
     Counting happens before the name is attached, so the join sees one row per
     person rather than one per pair.
     """
-    counts = (unvisited_pairs(associates, access_logs).groupBy("page_id")
-              .agg(F.count(F.lit(1)).alias("unvisited")))
+    counts = _unvisited_counts(associates, access_logs)
     return with_profile_names(counts, profiles, "left").select("page_id", "name", "unvisited")
 
 

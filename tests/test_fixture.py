@@ -202,3 +202,18 @@ def test_duplicate_profile_rows_pick_the_greatest(spark):
     assert got == [(1, "Bob", "Chad", None, "chess"), (2, "", "", None, None)]
     a = spark.createDataFrame([(1, 1, 2)], "edge_id bigint, person_a bigint, person_b bigint")
     assert rows(friendships.friend_counts(p, a)) == [(1, "Bob", 1), (2, "", 1)]
+
+
+def test_unvisited_rows_expand_past_one_chunk(spark, monkeypatch):
+    # Made-up star: person 1 has 25 friends and visits none of them.
+    monkeypatch.setattr(friendships, "EXPAND_CHUNK", 7)
+    p = spark.createDataFrame([(1, "Hub", "X", "Y", "")], "page_id bigint, name string, "
+                              "nationality string, country string, hobby string")
+    a = spark.createDataFrame([(i, 1, 100 + i) for i in range(25)],
+                              "edge_id bigint, person_a bigint, person_b bigint")
+    v = spark.createDataFrame([(1, 5, 6, "view", 1, None)],
+                              "access_id bigint, accessor bigint, accessed bigint, "
+                              "access_type string, age_minutes bigint, logged_at timestamp")
+    got = rows(friendships.unvisited_friendships(p, a, v))
+    assert got.count((1, "Hub")) == 25
+    assert len([r for r in got if r[0] != 1]) == 25

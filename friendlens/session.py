@@ -50,9 +50,16 @@ def work_dir(spark: SparkSession) -> str:
     It is the folder the cluster names in ``spark.checkpoint.dir``.  Only a
     local-mode session without that setting gets a fresh temporary folder of its
     own; on a cluster the setting is required, because a machine-local folder is
-    not visible to the executors.
+    not visible to the executors.  A Spark Connect session has no local
+    context, so there the setting is read from the session configuration.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -7,8 +7,11 @@ such as files, texts and spans, into one row per input row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from friendlens.llm.mixing import mixed_copies
 from friendlens.llm.near_text import near_duplicates
+from friendlens.llm.near_vectors import near_duplicate_vectors
 from friendlens.llm.packing import pack_documents
 from friendlens.llm.token_files import read_token_files, write_token_files
 from friendlens.llm.warc import read_archives, write_archives
@@ -41,3 +44,15 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates; one of each group is kept."""
     return near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector with its number of links and its group of near-duplicates."""
+    return near_duplicate_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the words that the mix takes from it."""
+    return mixed_copies(_table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target",
+        (F.col("size") * F.col("copies")).alias("taken"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from friendlens.operators.common import sequence_within_key
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
@@ -58,8 +58,8 @@ def mixed_copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
     per input row.  A null text has size 0; null is a source of its own.  The
     same table and seed give the same mix.
     """
-    sizes = docs.select("doc_id", "source", F.coalesce(
-        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), SPACE), "")
+    sizes = docs.select("doc_id", "source", F.size(words).cast("long").alias("size"))
     # A key that is never null, so that the null source joins like any other.
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_key")
     placed = sequence_within_key(sizes.select("*", key), "_key", ["size", "doc_id"], [], "_place")

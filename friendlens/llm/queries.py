@@ -6,12 +6,15 @@ such as files, texts and spans, into one row per input row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from friendlens.llm import quality
+from friendlens.llm.licenses import scan_licenses
 from friendlens.llm.mixing import mixed_copies
 from friendlens.llm.near_text import near_duplicates
 from friendlens.llm.near_vectors import near_duplicate_vectors
+from friendlens.llm.personal_data import KINDS, find_personal_data, spans_text
 from friendlens.llm.packing import pack_documents
 from friendlens.llm.token_files import read_token_files, write_token_files
 from friendlens.llm.warc import read_archives, write_archives
@@ -56,3 +59,27 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixed_copies(_table(spark, base_dir, "documents")).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its quality counts and whether it is kept."""
+    return quality.judged_documents(_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "character_distance", "word_distance")
+
+
+def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the licenses it names or quotes."""
+    return scan_licenses(_table(spark, base_dir, "documents"))
+
+
+def personal_data_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with counts and places of the personal data in it."""
+    found = find_personal_data(_table(spark, base_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        own = F.filter("base_spans", lambda s: s["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(spans_text("base_spans"), 256)
+                        .alias("base_sha256"), spans_text("spans").alias("spans"))

@@ -72,3 +72,17 @@ def mixed_copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
         "doc_id", "source", "size", "source_size", "target",
         (F.floor(F.col("_place") * each + offset) - F.floor((F.col("_place") - 1) * each + offset))
         .cast("int").alias("copies"))
+
+
+def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
+                  most_copies: float = 2.0, seed: int = 0) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as it is taken, perhaps never.
+
+    Rows that share a doc_id are taken equally often.
+    """
+    copies = (mixed_copies(docs, weights, share, most_copies, seed)
+              .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+              .where("_copies > 0"))
+    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
+    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            .select(*(docs[c] for c in docs.columns)))

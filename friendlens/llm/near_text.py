@@ -236,3 +236,9 @@ def _whole_sets(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, shingles array<long>")
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """``docs`` without near-duplicates: of each group the smallest doc_id stays."""
+    dropped = near_duplicates(docs, percent).where(~F.col("kept")).select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -198,6 +198,6 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     masked = F.aggregate("_spans", start, walk, lambda s: F.concat(s["text"], F.substring(
         text, s["at"].cast("int") + 1, F.length(text))))
-    joined = docs.join(found, docs["doc_id"] == found["_id"], "left")
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
     return joined.select(*(F.when(F.col("_spans").isNotNull(), masked).otherwise(text).alias(c)
                            if c == "text" else F.col(f"`{c}`") for c in docs.columns))

@@ -108,11 +108,13 @@ def language_references(features: DataFrame) -> dict[str, tuple[list[float], lis
     """Mean histograms of each language; at most one row per entry of COMMON_WORDS, and
     one for all other languages, comes to the driver."""
     def means(column: str, n: int) -> Column:
-        return F.array(*(F.avg(F.get(column, F.lit(i))) for i in range(n)))
+        own = F.when(F.col("n_words") >= LEAST_WORDS, F.col(column))
+        return F.array(*(F.avg(F.get(own, F.lit(i))) for i in range(n)))
 
-    rows = (features.where(F.col("n_words") >= LEAST_WORDS).groupBy(_language().alias("lang"))
+    rows = (features.groupBy(_language().alias("lang"))
             .agg(means("character_shares", 6), means("word_shares", 9)).collect())
-    return {lang: (characters, words) for lang, characters, words in rows}
+    return {lang: (characters, words) for lang, characters, words in rows
+            if characters[0] is not None}
 
 
 def _distance(shares: Column, reference: Column) -> Column:
@@ -157,7 +159,11 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """
     own = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
     features = text_features(docs.select(own, "text", "lang"))
-    return with_verdicts(features, language_references(features)).where("kept").select("_row.*")
+    judged = with_verdicts(features, language_references(features))
+    # The id is always there. It only keeps the optimizer from moving the filter below the
+    # arrays of words, which would then be built again for every use of them.
+    kept = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return judged.select("_row", kept.alias("kept")).where("kept").select("_row.*")
 
 
 def judged_documents(docs: DataFrame) -> DataFrame:

@@ -71,36 +71,35 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(_mixed(total))
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
+def _minima(shingles: np.ndarray, n: int = MINIMA) -> np.ndarray:
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(MINIMA, np.iinfo(np.uint32).max, np.uint32)
+    least = np.full(n, np.iinfo(np.uint32).max, np.uint32)
     for at in range(0, len(short), 1024):
-        least = np.minimum(least, (short[at:at + 1024, None] * _FACTOR + _STEP).min(axis=0))
+        hashes = short[at:at + 1024, None] * _FACTOR[:n] + _STEP[:n]
+        least = np.minimum(least, hashes.min(axis=0))
     return least
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: size and digest of its set, band hashes and packed low bits."""
+    """Per document: size and digest of its set, and the hashes of its bands."""
     number = np.arange(BANDS, dtype=np.uint64) * _PLACES[WORDS]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, bands, bits = [], [], [], []
+            sizes, digests, bands = [], [], []
             for shingles in shingle_sets(batch["text"]):
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                least = _minima(shingles)
-                rows = least[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
+                least = _minima(shingles, BANDS * BAND_ROWS)
+                rows = least.reshape(BANDS, BAND_ROWS).astype(np.uint64)
                 bands.append(_mixed(rows @ _PLACES[:BAND_ROWS] + number).view(np.int64))
-                low = np.stack([least & 1, least >> 1 & 1], axis=1).astype(np.uint8)
-                bits.append(np.packbits(low.ravel()).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "bands", "bits"])
+                 pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, bands array<long>, bits array<long>")
+        sign, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -160,39 +159,31 @@ def _links(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
                                             F.max("doc_id").alias("_last"))
               .where("leader < _last").select("bucket", "leader"))
     members = buckets.join(shared, "bucket").checkpoint()
-    ids = members.select("doc_id").distinct().checkpoint()
-    bits = signed.select("doc_id", "n_shingles", "bits").join(ids, "doc_id", "left_semi")
-    bits = bits.checkpoint()
-    sets = _whole_sets(docs.join(ids, "doc_id", "left_semi")).checkpoint()
+    profiles = _profiles(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    profiles = profiles.checkpoint()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        a, b = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"_{c}"))
-                for c in "ab")
-        common = F.size(F.array_intersect("_a", "_b"))
-        both = F.size("_a") + F.size("_b") - common
-        return (pairs.join(b, "b").join(a, "a").where(common * 100 >= both * percent)
+        x, y = profiles.alias("x"), profiles.alias("y")
+        common = F.size(F.array_intersect("x.shingles", "y.shingles"))
+        union = F.size("x.shingles") + F.size("y.shingles") - common
+        return (pairs.distinct().join(x, F.col("a") == F.col("x.doc_id"))
+                .join(y, F.col("b") == F.col("y.doc_id"))
+                .where(_plausible("x", "y", percent) & (common * 100 >= union * percent))
                 .select("a", "b").checkpoint())
 
-    def plausible(pairs: DataFrame) -> DataFrame:
-        a, b = bits.alias("x"), bits.alias("y")
-        return (pairs.distinct().join(a, F.col("a") == F.col("x.doc_id"))
-                .join(b, F.col("b") == F.col("y.doc_id")).where(_plausible("x", "y", percent))
-                .select("a", "b").checkpoint())
-
-    links = confirmed(plausible(members.where("doc_id != leader")
-                                .select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))))
+    links = confirmed(members.where("doc_id != leader")
+                      .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
+    members = members.select("bucket", "doc_id")
     for round_number in itertools.count():
-        members = _still_apart(members, links).checkpoint()
-        rows, pairs = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-                       .agg(F.sum("n"), F.sum(F.col("n") * F.col("n"))).first())
-        if not rows:
-            return links
-        last = round_number == LEADER_ROUNDS or pairs <= ALL_PAIRS_SHARE * rows
-        candidates = (_pairs_apart(members.join(bits, "doc_id").checkpoint(), percent) if last
-                      else plausible(_leader_pairs(members, round_number)))
-        links = links.unionByName(confirmed(candidates))
-        if last:
+        rows, mixed = _groups_by_bucket(members, links)
+        n_rows, n_pairs = mixed.agg(F.sum("n"), F.sum(F.col("n") * F.col("n"))).first()
+        if not n_rows:
             return links
+        members = rows.join(mixed.select("bucket"), "bucket").checkpoint()
+        if round_number == LEADER_ROUNDS or n_pairs <= ALL_PAIRS_SHARE * n_rows:
+            bits = profiles.drop("shingles")
+            return links.unionByName(confirmed(_pairs_apart(members.join(bits, "doc_id"), percent)))
+        links = links.unionByName(confirmed(_leader_pairs(members, round_number)))
 
 
 def _leader_pairs(members: DataFrame, round_number: int) -> DataFrame:
@@ -200,7 +191,7 @@ def _leader_pairs(members: DataFrame, round_number: int) -> DataFrame:
     leaders = (members.groupBy("bucket").agg(
         F.min_by(F.struct(F.col("doc_id").alias("leader"), F.col("group").alias("_group")),
                  F.xxhash64("doc_id", "bucket", F.lit(round_number))).alias("_l"))
-        .select("bucket", "_l.*").checkpoint())
+        .select("bucket", "_l.*"))
     return (members.join(leaders, "bucket").where(F.col("group") != F.col("_group"))
             .select(F.least("leader", "doc_id").alias("a"),
                     F.greatest("leader", "doc_id").alias("b")))
@@ -212,30 +203,41 @@ def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
     pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket"))
                    & (F.col("x.doc_id") < F.col("y.doc_id"))
                    & (F.col("x.group") != F.col("y.group")) & _plausible("x", "y", percent))
-    return pairs.select(F.col("x.doc_id").alias("a"),
-                        F.col("y.doc_id").alias("b")).distinct().checkpoint()
+    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
 
 
-def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The buckets whose documents belong to more than one group so far."""
+def _groups_by_bucket(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members with the group that links put them in so far, and the buckets (with their
+    size ``n``) whose members belong to more than one group."""
     groups = component_members(links).select(F.col("id").alias("doc_id"),
                                              F.col("component_id").alias("group"))
     rows = (members.select("bucket", "doc_id").join(groups, "doc_id", "left")
             .select("bucket", "doc_id", F.coalesce("group", "doc_id").alias("group"))
             .checkpoint())
-    mixed = (rows.groupBy("bucket").agg(F.min("group").alias("_a"), F.max("group").alias("_b"))
-             .where("_a < _b").select("bucket").checkpoint())
-    return rows.join(mixed, "bucket", "left_semi")
+    mixed = (rows.groupBy("bucket").agg(F.min("group").alias("_a"), F.max("group").alias("_b"),
+                                        F.count(F.lit(1)).alias("n"))
+             .where("_a < _b").select("bucket", "n").checkpoint())
+    return rows, mixed
 
 
-def _whole_sets(docs: DataFrame) -> DataFrame:
+def _profiles(docs: DataFrame) -> DataFrame:
+    """What pairs are judged by: doc_id, n_shingles, packed low bits, the whole set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for s in shingle_sets(batch["text"])]
+            sizes, bits, sets = [], [], []
+            for shingles in shingle_sets(batch["text"]):
+                least = _minima(shingles)
+                low = np.stack([least & 1, least >> 1 & 1], axis=1).astype(np.uint8)
+                sizes.append(len(shingles))
+                bits.append(np.packbits(low.ravel()).view(np.int64))
+                sets.append(shingles.view(np.int64))
+            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(bits, longs),
+                 pa.array(sets, longs)], ["doc_id", "n_shingles", "bits", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        rows, "doc_id long, n_shingles long, bits array<long>, shingles array<long>")
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:

@@ -32,7 +32,7 @@ WORDS = 5
 MINIMA, BANDS, BAND_ROWS = 256, 32, 4
 # Leaders are drawn again while comparing all that are apart would take more than
 # ALL_PAIRS_SHARE pairs a row, at most LEADER_ROUNDS times.
-LEADER_ROUNDS, ALL_PAIRS_SHARE = 3, 20
+LEADER_ROUNDS, ALL_PAIRS_SHARE = 3, 1000
 # The estimate's deviation is 0.033 at similarity 0.75; 4.6 of them are allowed.
 ESTIMATE_MARGIN = 0.15
 _BATCH_BYTES = 8 << 20

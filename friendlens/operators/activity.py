@@ -506,7 +506,8 @@ def country_visit_flows(profiles: DataFrame, access_logs: DataFrame) -> DataFram
                               F.col("country").alias("from_country"))
     target = countries.select(F.col("page_id").alias("accessed"),
                               F.col("country").alias("to_country"))
-    flows = per_pair.join(origin, "accessor").join(target, "accessed")
+    flows = (per_pair.join(origin, "accessor").join(target, "accessed")
+             .where(F.col("from_country") != F.col("to_country")))
     # Distinct visitors in two levels: a country pair holds many visitors.
     per_visitor = (flows.groupBy("from_country", "to_country", "accessor")
                    .agg(F.sum("_visits").alias("_visits")))
@@ -519,6 +520,6 @@ WITH u AS ({UNIQUE_PROFILES_SQL})
 SELECT a.country AS from_country, b.country AS to_country, COUNT(*) AS visits,
        COUNT(DISTINCT l.accessor) AS visitors
 FROM access_logs l JOIN u a ON a.page_id = l.accessor JOIN u b ON b.page_id = l.accessed
-WHERE a.country IS NOT NULL AND b.country IS NOT NULL
+WHERE a.country <> b.country
 GROUP BY 1, 2
 """

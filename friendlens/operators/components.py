@@ -14,10 +14,10 @@ def component_members(links: DataFrame, left: str = "a", right: str = "b",
 
     The graph is contracted until no link is left.  In each round every id
     moves to whichever of itself and its neighbours comes first in an order,
-    and links are redrawn between the places moved to.  The orders are, in
-    turn, that of the ids, which settles groups linked through their smallest
-    member at once, and a random one, which removes a constant share of the
-    ids on average whatever the shape of the graph.  So a chain of a million ids
+    and links are redrawn between the places moved to.  The first
+    order is that of the ids, which settles groups linked through their smallest
+    member at once; later ones are random, which removes a constant share of
+    the ids on average whatever the shape of the graph.  So a chain of a million ids
     needs a few dozen rounds, and each round works on a smaller graph.  The
     moves are then followed back from the last round to the first.
 
@@ -51,7 +51,7 @@ def component_members(links: DataFrame, left: str = "a", right: str = "b",
 
 def _moves(pairs: DataFrame, round_number: int) -> DataFrame:
     def order(c: str) -> Column:
-        return F.xxhash64(F.col(c), F.lit(round_number)) if round_number % 2 else F.col(c)
+        return F.xxhash64(F.col(c), F.lit(round_number)) if round_number else F.col(c)
 
     best = pairs.groupBy("src").agg(F.min(order("dst")).alias("_first"),
                                     F.min_by("dst", order("dst")).alias("_dst"))

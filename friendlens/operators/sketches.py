@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 
 from friendlens.operators.profiles import unique_profiles
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps
-# practically every estimate within 5% (and small pages are counted almost
-# exactly by the sketch's sparse range).
-REACH_RSD = 0.01
+# 2^14 buckets in the distinct-count sketch: a relative standard deviation of about 0.8%,
+# which keeps practically every estimate within 5%.
+REACH_LOG2_BUCKETS = 14
 # Rank accuracy of percentile_approx: the error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_page_reach(access_logs: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
-    """Exact visits and approximate distinct visitors of every visited page."""
+def approx_page_reach(access_logs: DataFrame, log2_buckets: int = REACH_LOG2_BUCKETS) -> DataFrame:
+    """Exact visits and approximate distinct visitors of every visited page.
+
+    The sketch of a page with few visitors is a short list, so rarely visited
+    pages take little memory.
+    """
     return (access_logs.groupBy(F.col("accessed").alias("page_id"))
             .agg(F.count(F.lit(1)).alias("visit_count"),
-                 F.approx_count_distinct("accessor", rsd).alias("_approx"))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("accessor", log2_buckets))
+                 .alias("_approx"))
             .select("page_id", "visit_count",
                     F.greatest(F.col("_approx"), F.lit(1)).cast("bigint").alias("approx_visitors")))
 

@@ -18,9 +18,11 @@ from pyspark.sql.utils import AnalysisException
 def committed_parts(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the committed parts, in order (empty for a new table)."""
     try:
-        marks = (spark.read.option("recursiveFileLookup", "true")
+        marks = (spark.read.schema("part bigint").option("recursiveFileLookup", "true")
                  .json(f"{root.rstrip('/')}/_commits"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     # One small row per commit: the list is as long as the number of commits.
     return sorted(int(r[0]) for r in marks.select("part").distinct().collect())

@@ -23,6 +23,8 @@ from friendlens.streaming.sinks import BATCH_COLUMN
 # Stored visits are partitioned by a hash bucket of the visitor, so a batch
 # reads back only the buckets of the visitors it touched.
 VISITOR_BUCKETS = 64
+SESSION_SCHEMA = ("page_id bigint, session_start timestamp, session_end timestamp, "
+                  f"visits bigint, distinct_pages bigint, {BATCH_COLUMN} bigint")
 
 
 def session_updater(spark: SparkSession, visits_root: str, sessions_root: str,
@@ -35,9 +37,12 @@ def session_updater(spark: SparkSession, visits_root: str, sessions_root: str,
         (fresh.write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{visits_root}/{BATCH_COLUMN}={batch_id}"))
         # At most `buckets` values, so the list passed back is bounded.
+        stored = (spark.read.schema(fresh.schema.add(BATCH_COLUMN, "bigint")).parquet(visits_root)
+                  .where(F.col(BATCH_COLUMN) <= batch_id))
+        # Read back from the files just written, so deduplication runs once a batch.
+        fresh = stored.where(F.col(BATCH_COLUMN) == batch_id)
         hit = [r.bucket for r in fresh.select("bucket").distinct().collect()]
-        stored = (spark.read.parquet(visits_root)
-                  .where((F.col(BATCH_COLUMN) <= batch_id) & F.col("bucket").isin(hit)))
+        stored = stored.where(F.col("bucket").isin(hit))
         touched = fresh.select("page_id").distinct()
         history = (stored.join(touched, "page_id", "left_semi")
                    .drop(BATCH_COLUMN, "bucket"))
@@ -49,7 +54,7 @@ def session_updater(spark: SparkSession, visits_root: str, sessions_root: str,
 
 def current_sessions(spark: SparkSession, sessions_root: str) -> DataFrame:
     """Each visitor's sessions from the newest batch that touched the visitor."""
-    rows = spark.read.parquet(sessions_root)
+    rows = spark.read.schema(SESSION_SCHEMA).parquet(sessions_root)
     newest = rows.groupBy("page_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
     return (rows.join(newest, ["page_id", BATCH_COLUMN], "left_semi")
             .select("page_id", "session_start", "session_end", "visits", "distinct_pages"))

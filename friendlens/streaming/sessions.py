@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from friendlens.operators.activity import sessionize, timed_visits
 from friendlens.streaming.jobs import first_delivery, run, stream_table
@@ -37,7 +38,8 @@ def session_updater(spark: SparkSession, visits_root: str, sessions_root: str,
         (fresh.write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{visits_root}/{BATCH_COLUMN}={batch_id}"))
         # At most `buckets` values, so the list passed back is bounded.
-        stored = (spark.read.schema(fresh.schema.add(BATCH_COLUMN, "bigint")).parquet(visits_root)
+        schema = StructType([*fresh.schema.fields, StructField(BATCH_COLUMN, LongType())])
+        stored = (spark.read.schema(schema).parquet(visits_root)
                   .where(F.col(BATCH_COLUMN) <= batch_id))
         # Read back from the files just written, so deduplication runs once a batch.
         fresh = stored.where(F.col(BATCH_COLUMN) == batch_id)

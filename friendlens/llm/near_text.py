@@ -10,7 +10,10 @@ estimates the similarity of a pair before its whole sets are compared.
 Documents with equal sets are one class from the start.  In a bucket not all
 pairs are formed: everyone is compared with one leader, then those still apart
 with other leaders, and at last only documents that belong to different
-groups with one another, so no link between groups is lost.
+groups with one another, so no link between groups is lost.  That last
+comparison deals a bucket out in blocks.  A task compares two blocks and
+returns one row per linked document, so pairs that prove too different never
+become rows.
 """
 
 from __future__ import annotations
@@ -32,7 +35,9 @@ WORDS = 5
 MINIMA, BANDS, BAND_ROWS = 256, 32, 4
 # Leaders are drawn again while comparing all that are apart would take more than
 # ALL_PAIRS_SHARE pairs a row, at most LEADER_ROUNDS times.
-LEADER_ROUNDS, ALL_PAIRS_SHARE = 3, 1000
+LEADER_ROUNDS, ALL_PAIRS_SHARE = 3, 4000
+# About how many documents and shingles a block of a bucket holds.
+BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 20
 # The estimate's deviation is 0.033 at similarity 0.75; 4.6 of them are allowed.
 ESTIMATE_MARGIN = 0.15
 _BATCH_BYTES = 8 << 20
@@ -181,8 +186,7 @@ def _links(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
             return links
         members = rows.join(mixed.select("bucket"), "bucket").checkpoint()
         if round_number == LEADER_ROUNDS or n_pairs <= ALL_PAIRS_SHARE * n_rows:
-            bits = profiles.drop("shingles")
-            return links.unionByName(confirmed(_pairs_apart(members.join(bits, "doc_id"), percent)))
+            return links.unionByName(_links_apart(members.join(profiles, "doc_id"), percent))
         links = links.unionByName(confirmed(_leader_pairs(members, round_number)))
 
 
@@ -197,13 +201,78 @@ def _leader_pairs(members: DataFrame, round_number: int) -> DataFrame:
                     F.greatest("leader", "doc_id").alias("b")))
 
 
-def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
-    """Every plausible pair of a bucket whose documents are in different groups."""
-    x, y = members.alias("x"), members.alias("y")
-    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket"))
-                   & (F.col("x.doc_id") < F.col("y.doc_id"))
-                   & (F.col("x.group") != F.col("y.group")) & _plausible("x", "y", percent))
-    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+def _links_apart(members: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of a bucket that are in different groups."""
+    sizes = members.groupBy("bucket").agg(
+        F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
+        .cast("int").alias("_last")).checkpoint()
+    own = F.pmod(F.xxhash64("doc_id"), F.col("_last") + 1).cast("int")
+    dealt = (members.join(sizes, "bucket").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), "_last")))
+             .select("doc_id", "group", "n_shingles", "bits", "shingles", "bucket", "own",
+                     F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    return (dealt.groupBy("bucket", "low", "high")
+            .applyInArrow(_compare_blocks(percent), "a long, b long").distinct().checkpoint())
+
+
+def _compare_blocks(percent: int):
+    def links(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids, group, sizes, own = (np.asarray(block[c]) for c in
+                                  ("doc_id", "group", "n_shingles", "own"))
+        left, right = np.flatnonzero(own == own.min()), np.flatnonzero(own == own.max())
+        bits = np.stack(block["bits"].to_numpy()).view(np.uint64)
+        open_pairs = group[left][:, None] != group[right]
+        small = np.minimum(sizes[left][:, None], sizes[right])
+        open_pairs &= small * 100 >= np.maximum(sizes[left][:, None], sizes[right]) * percent
+        unlike = np.zeros(open_pairs.shape, np.int64)
+        for word in bits.T:
+            x = word[left][:, None] ^ word[right]
+            unlike += np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555))
+        open_pairs &= (0.75 - unlike / MINIMA) / 0.75 >= percent / 100 - ESTIMATE_MARGIN
+        rows, columns = open_pairs.any(axis=1), open_pairs.any(axis=0)
+        left, right, open_pairs = left[rows], right[columns], open_pairs[rows][:, columns]
+        shingles = block["shingles"].to_numpy()
+        common = _common_counts(shingles[left], shingles[right])
+        union = sizes[left][:, None] + sizes[right] - common
+        x, y = np.nonzero(open_pairs & (common * 100 >= union * percent))
+        name = _lowest_linked(len(ids), left[x], right[y])
+        linked = name != np.arange(len(ids))
+        return pa.table({"a": ids[name[linked]], "b": ids[linked]})
+    return links
+
+
+def _common_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each of ``right``."""
+    common = np.zeros((len(left), len(right)), np.int64)
+    if not common.size:
+        return common
+    sets = [*left, *right]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, number, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[number] > 1
+    owner, number = owner[shared], (np.cumsum(times > 1) - 1)[number[shared]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    width = max(1024, (4 << 20) // len(sets))
+    for start in range(0, int(number[-1]) + 1 if len(number) else 0, width):
+        a, b = np.searchsorted(number, [start, start + width])
+        has = np.zeros((len(sets), int(number[b - 1]) - start + 1), np.float32)
+        has[owner[a:b], number[a:b] - start] = 1
+        common += (has[:len(left)] @ has[len(left):].T).astype(np.int64)
+    return common
+
+
+def _lowest_linked(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each of ``n`` places the lowest place that links (x, y) lead to."""
+    name = np.arange(n)
+    while True:
+        low, new = np.minimum(name[x], name[y]), name.copy()
+        np.minimum.at(new, x, low)
+        np.minimum.at(new, y, low)
+        if (new == name).all():
+            return name
+        name = new
 
 
 def _groups_by_bucket(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:

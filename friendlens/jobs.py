@@ -8,7 +8,8 @@
 Inputs come either from a folder of Parquet tables (``--tables``) or from the
 headerless comma-separated files (``--profiles-text``, ``--associates-text``,
 ``--access-logs-text``).  Report jobs write ``key<TAB>value`` text lines and
-refuse an output folder that already exists; table jobs write Parquet, the
+refuse an output folder that already exists; text lines left out with
+``--on-malformed drop`` are saved in ``<out>_rejected``; table jobs write Parquet, the
 batch merges as a new committed version of the target table.  Any failure
 ends the process with a non-zero exit code.
 """
@@ -29,6 +30,20 @@ from friendlens.streaming import jobs as streaming_jobs
 from friendlens.streaming import sessions as streaming_sessions
 
 
+# The fields that a job uses of each text file, where it doesn't need all of them.
+_NAMES = ["page_id", "name"]
+REQUIRED_FIELDS = {
+    "country_profile_counts": {"profiles": ["country"]},
+    "top_accessed_pages": {"profiles": [*_NAMES, "nationality"], "access_logs": ["accessed"]},
+    "friend_counts": {"profiles": _NAMES, "associates": ["person_a", "person_b"]},
+    "above_average_friend_counts": {"profiles": _NAMES, "associates": ["person_a", "person_b"]},
+    "repeat_visitors": {"profiles": _NAMES, "access_logs": ["accessor", "accessed"]},
+    "unvisited_friendships": {"profiles": _NAMES, "associates": ["person_a", "person_b"],
+                              "access_logs": ["accessor", "accessed"]},
+    "inactive_accounts": {"profiles": _NAMES},
+}
+
+
 class Inputs:
     """Where the tables come from: Parquet tables or headerless text files."""
 
@@ -37,7 +52,9 @@ class Inputs:
 
     def _get(self, name: str, text_path: str | None, reader) -> DataFrame:
         if text_path:
-            return reader(self.spark, text_path, self.args.on_malformed)
+            required = REQUIRED_FIELDS.get(self.args.job, {}).get(name)
+            return reader(self.spark, text_path, self.args.on_malformed, required,
+                          f"{self.args.out}_rejected/{name}")
         if not self.args.tables:
             raise SystemExit(f"no input for {name}: give --tables or its text file")
         return read_table(self.spark, self.args.tables, name)
@@ -98,6 +115,18 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         landing.rejected_raw_lines(raw).write.mode("errorifexists").parquet(f"{out}/rejected")
         df = friendships.raw_friend_counts(raw)
         _report(df, f"{out}/report", "page_id", "name", "friend_count", byte_order=True)
+    elif job == "raw_top_accessed_pages":
+        raw = i.table("raw_lines")
+        activity.raw_page_rejects(raw).write.mode("errorifexists").parquet(f"{out}/rejected")
+        df = activity.raw_top_accessed_pages(raw, args.k)
+        lines = reports.report_lines(df, "page_id", "access_count", "name", "nationality")
+        reports.write_lines(lines.coalesce(1), f"{out}/report")
+    elif job == "raw_country_profile_counts":
+        raw = i.table("raw_lines")
+        (landing.rejected_lines(raw, "profiles", ["country"])
+         .write.mode("errorifexists").parquet(f"{out}/rejected"))
+        _report(profiles.raw_country_profile_counts(raw), f"{out}/report",
+                "country", "profile_count", byte_order=True)
     elif job == "rejected_raw_lines":
         landing.rejected_raw_lines(i.table("raw_lines")).write.mode("errorifexists").parquet(out)
     elif job == "dedup_access_logs":

@@ -29,6 +29,13 @@ from friendlens.operators.profiles import (
     unique_profiles,
     with_profile_names,
 )
+from friendlens.sources.landing import (
+    LANDING_FIELDS_SQL,
+    PLAIN_ID_SQL,
+    parse_access_log_lines,
+    parse_profile_lines,
+    rejected_lines,
+)
 
 
 def page_access_counts(access_logs: DataFrame) -> DataFrame:
@@ -70,6 +77,35 @@ ORDER BY access_count DESC, page_id LIMIT 10
 """
 
 
+# What the most-visited pages need of the landing files.
+PAGE_OWNER_FIELDS, PAGE_VISIT_FIELDS = ["page_id", "name", "nationality"], ["accessed"]
+
+
+def raw_top_accessed_pages(raw_lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-visited pages from landing lines, by the fields it needs alone:
+    a visit with a bad age counts, and so does a profile line without a country."""
+    return top_accessed_pages(parse_profile_lines(raw_lines, PAGE_OWNER_FIELDS),
+                              parse_access_log_lines(raw_lines, PAGE_VISIT_FIELDS), k)
+
+
+def raw_page_rejects(raw_lines: DataFrame) -> DataFrame:
+    """The landing lines that ``raw_top_accessed_pages`` can't use, with the reason."""
+    return (rejected_lines(raw_lines, "profiles", PAGE_OWNER_FIELDS)
+            .unionByName(rejected_lines(raw_lines, "access_logs", PAGE_VISIT_FIELDS)))
+
+
+RAW_TOP_ACCESSED_PAGES_SQL = f"""
+WITH l AS ({LANDING_FIELDS_SQL}),
+profiles AS (SELECT CAST(f[1] AS BIGINT) AS page_id, f[2] AS name, f[3] AS nationality,
+                    NULL AS country, NULL AS hobby
+             FROM l WHERE source = 'profiles' AND n >= 3 AND {PLAIN_ID_SQL.format(x='f[1]')}),
+access_logs AS (SELECT CAST(f[3] AS BIGINT) AS accessed
+                FROM l WHERE source = 'access_logs' AND n >= 3
+                         AND {PLAIN_ID_SQL.format(x='f[3]')})
+SELECT * FROM ({TOP_ACCESSED_PAGES_SQL}) t ORDER BY access_count DESC, page_id
+"""
+
+
 def visitor_activity(access_logs: DataFrame) -> DataFrame:
     """Per visitor: total visits and the exact number of distinct pages."""
     return counts_with_distinct(
@@ -188,6 +224,38 @@ FROM access_logs WHERE age_minutes IS NOT NULL GROUP BY 1
 """
 
 
+def visitor_retention(access_logs: DataFrame) -> DataFrame:
+    """How many visitors of each first month came back in each later month.
+
+    Visits shrink to one row per visitor and month before anything else, so
+    the window over a visitor holds at most as many rows as there are months.
+    """
+    months = (access_logs.where(F.col("age_minutes").isNotNull())
+              .select("accessor", F.trunc(visit_date(F.col("age_minutes")), "month")
+                      .alias("active_month")).distinct())
+    first = F.min("active_month").over(Window.partitionBy("accessor"))
+    counts = (months.withColumn("cohort_month", first).groupBy("cohort_month", "active_month")
+              .agg(F.count(F.lit(1)).alias("active_visitors")))
+    size = (F.max(F.when(F.col("active_month") == F.col("cohort_month"), F.col("active_visitors")))
+            .over(Window.partitionBy("cohort_month")))
+    return (counts.withColumn("cohort_size", size)
+            .select("cohort_month", "active_month", "cohort_size", "active_visitors",
+                    (F.col("active_visitors") / F.col("cohort_size")).alias("retention")))
+
+
+VISITOR_RETENTION_SQL = f"""
+WITH v AS (SELECT DISTINCT accessor, CAST(date_trunc('month',
+             CAST(timezone('UTC', {VISIT_TIME_SQL}) AS DATE)) AS DATE) AS active_month
+           FROM access_logs WHERE age_minutes IS NOT NULL),
+c AS (SELECT accessor, MIN(active_month) AS cohort_month FROM v GROUP BY accessor),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, v.active_month, s.cohort_size, COUNT(*) AS active_visitors,
+       COUNT(*) / s.cohort_size AS retention
+FROM v JOIN c USING (accessor) JOIN s ON s.cohort_month = c.cohort_month
+GROUP BY 1, 2, 3
+"""
+
+
 def dedup_access_logs(access_logs: DataFrame) -> DataFrame:
     """One row per access_id; re-delivered copies are identical, so any serves."""
     return access_logs.dropDuplicates(["access_id"])

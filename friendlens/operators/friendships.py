@@ -223,13 +223,17 @@ def unvisited_friendships(profiles: DataFrame, associates: DataFrame,
     A person with three unvisited friends appears three times.  The pairs are
     counted per person first, so only one row per person meets the profile
     names, however many friends a person has; the rows are then regenerated
-    in place from the count, in chunks of at most ``EXPAND_CHUNK`` so no row
-    holds an unbounded array.
+    from the count, in chunks of at most ``EXPAND_CHUNK`` so no row holds an
+    unbounded array.  The chunks are dealt out anew before they grow, which
+    spreads the rows of a very popular person over the tasks.
     """
     named = with_profile_names(_unvisited_counts(associates, access_logs), profiles, "left")
     chunk = F.explode(F.sequence(F.lit(0).cast("bigint"),
                                  ((F.col("unvisited") - 1) / EXPAND_CHUNK).cast("bigint")))
-    chunks = named.select("page_id", "name", "unvisited", chunk.alias("_chunk"))
+    # A stated number of partitions, as the few rows there are now would else be merged.
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (named.select("page_id", "name", "unvisited", chunk.alias("_chunk"))
+              .repartition(tasks, "page_id", "_chunk"))
     size = F.least(F.lit(EXPAND_CHUNK).cast("bigint"),
                    F.col("unvisited") - F.col("_chunk") * EXPAND_CHUNK).cast("int")
     return (chunks.select("page_id", "name", F.explode(F.array_repeat(F.lit(0), size)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendlens.operators.common import counts_with_distinct, sequence_within_key, with_default
+from friendlens.sources.landing import LANDING_FIELDS_SQL, parse_profile_lines
 
 PROFILE_VALUES = ["name", "nationality", "country", "hobby"]
 
@@ -109,6 +110,17 @@ SELECT country, COUNT(*) AS profile_count FROM profiles GROUP BY country
 """
 
 
+def raw_country_profile_counts(raw_lines: DataFrame) -> DataFrame:
+    """Profile lines per country text, from every landing line that has a country field."""
+    return country_counts(parse_profile_lines(raw_lines, ["country"]))
+
+
+RAW_COUNTRY_PROFILE_COUNTS_SQL = f"""
+SELECT f[4] AS country, COUNT(*) AS profile_count FROM ({LANDING_FIELDS_SQL}) l
+WHERE source = 'profiles' AND n >= 4 GROUP BY 1
+"""
+
+
 def nationality_counts(profiles: DataFrame) -> DataFrame:
     """People per nationality, ignoring letter case and surrounding blanks."""
     # Unicode white space at either end is removed, then Unicode lower case.

@@ -318,6 +318,21 @@ def raw_friend_counts(spark, base_dir):
     return friendships.raw_friend_counts(_t(spark, base_dir, "raw_lines"))
 
 
+def raw_top_accessed_pages(spark, base_dir):
+    """The ten most-visited pages computed end to end from the landing lines."""
+    return activity.raw_top_accessed_pages(_t(spark, base_dir, "raw_lines"))
+
+
+def raw_country_profile_counts(spark, base_dir):
+    """Profiles per country computed end to end from the landing lines."""
+    return profiles.raw_country_profile_counts(_t(spark, base_dir, "raw_lines"))
+
+
+def visitor_retention(spark, base_dir):
+    """Visitors of each first month who came back in each later month."""
+    return activity.visitor_retention(_t(spark, base_dir, "access_logs"))
+
+
 def append_access_batch(spark, base_dir):
     """The visit log with the landing log lines merged in by access_id."""
     return merge.append_access_batch(_t(spark, base_dir, "access_logs"),

@@ -6,6 +6,10 @@ that fails its file's checks is not dropped silently: it goes to the
 quarantine with the first failing check as its reason.  One pass over the
 lines classifies every source, so accepted rows and rejected lines always
 add up to the input.
+
+A job that needs only some fields names them in ``required``: then a line is
+rejected only if one of those is missing or malformed, and the other fields
+are null where they can't be read.
 """
 
 from __future__ import annotations
@@ -20,6 +24,10 @@ PROFILE_FIELDS = ["page_id", "name", "nationality", "country", "hobby"]
 ASSOCIATE_FIELDS = ["edge_id", "person_a", "person_b"]
 ACCESS_LOG_FIELDS = ["access_id", "accessor", "accessed", "access_type", "age_minutes"]
 
+LAYOUTS = {"profiles": PROFILE_FIELDS, "associates": ASSOCIATE_FIELDS,
+           "access_logs": ACCESS_LOG_FIELDS}
+TEXT_FIELDS = {"name", "nationality", "country", "hobby", "access_type"}
+
 # Reasons a line is quarantined, in the order they are checked.
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_ID = "bad_id"
@@ -57,37 +65,63 @@ def _reason() -> Column:
             .when(src == "access_logs", visit))
 
 
+def _reason_among(source: str, required: list[str]) -> Column:
+    """The first failing check of the required fields of a line alone."""
+    places = {c: LAYOUTS[source].index(c) for c in required}
+    ids = [i for c, i in places.items() if c not in TEXT_FIELDS and c != "age_minutes"]
+    reason = F.when(F.col("_n") <= max(places.values()), TOO_FEW_FIELDS)
+    if ids:
+        reason = reason.when(~_ids_ok(*ids), BAD_ID)
+    if "age_minutes" in places:
+        age = parse_age(field(F.col("_f"), places["age_minutes"]))
+        reason = reason.when(age.isNull(), BAD_AGE)
+    return reason
+
+
 def classify_lines(raw_lines: DataFrame) -> DataFrame:
     """Non-empty lines with their split fields and a quarantine reason (null if accepted)."""
     return _fields(raw_lines).withColumn("reason", _reason())
 
 
-def _accepted(raw_lines: DataFrame, source: str) -> DataFrame:
+def _classified(raw_lines: DataFrame, source: str, required: list[str] | None) -> DataFrame:
     lines = raw_lines.where(F.col("source") == F.lit(source))
-    return classify_lines(lines).where(F.col("reason").isNull())
+    if required is None:
+        return classify_lines(lines)
+    return _fields(lines).withColumn("reason", _reason_among(source, required))
+
+
+def _accepted(raw_lines: DataFrame, source: str, required: list[str] | None) -> DataFrame:
+    return _classified(raw_lines, source, required).where(F.col("reason").isNull())
 
 
-def parse_profile_lines(raw_lines: DataFrame) -> DataFrame:
+def rejected_lines(raw_lines: DataFrame, source: str,
+                   required: list[str] | None = None) -> DataFrame:
+    """Lines of one source that a job needing ``required`` can't use, with the reason."""
+    return (_classified(raw_lines, source, required).where(F.col("reason").isNotNull())
+            .select("line_id", "source", "reason", "line"))
+
+
+def parse_profile_lines(raw_lines: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Accepted profile lines as (line_id, page_id, name, nationality, country, hobby)."""
     f = F.col("_f")
-    return _accepted(raw_lines, "profiles").select(
+    return _accepted(raw_lines, "profiles", required).select(
         "line_id", parse_plain_id(field(f, 0)).alias("page_id"),
         *[field(f, i).alias(c) for i, c in enumerate(PROFILE_FIELDS) if i > 0])
 
 
-def parse_associate_lines(raw_lines: DataFrame) -> DataFrame:
+def parse_associate_lines(raw_lines: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Accepted friendship lines as (line_id, edge_id, person_a, person_b)."""
     f = F.col("_f")
-    return _accepted(raw_lines, "associates").select(
+    return _accepted(raw_lines, "associates", required).select(
         "line_id", *[parse_plain_id(field(f, i)).alias(c)
                      for i, c in enumerate(ASSOCIATE_FIELDS)])
 
 
-def parse_access_log_lines(raw_lines: DataFrame) -> DataFrame:
+def parse_access_log_lines(raw_lines: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Accepted log lines as (line_id, access_id, accessor, accessed, access_type,
     age_minutes); a line with 3 or 4 fields has no age, with 3 no type either."""
     f = F.col("_f")
-    return _accepted(raw_lines, "access_logs").select(
+    return _accepted(raw_lines, "access_logs", required).select(
         "line_id",
         *[parse_plain_id(field(f, i)).alias(c) for i, c in enumerate(ACCESS_LOG_FIELDS[:3])],
         field(f, 3).alias("access_type"),
@@ -113,36 +147,49 @@ def _text_lines(spark: SparkSession, path: str, source: str) -> DataFrame:
                     F.lit(source).alias("source"), F.col("value").alias("line")))
 
 
-def _checked(parsed: DataFrame, rejected: DataFrame, on_malformed: str) -> DataFrame:
-    if on_malformed == "drop":
-        return parsed
-    if on_malformed != "fail":
+def _checked(parsed: DataFrame, rejected: DataFrame, on_malformed: str,
+             rejected_path: str | None) -> DataFrame:
+    if on_malformed not in ("fail", "drop"):
         raise ValueError("on_malformed must be 'fail' or 'drop'")
-    bad = rejected.select("line", "reason").limit(1).collect()
-    if bad:
-        raise ValueError(f"malformed line ({bad[0]['reason']}): {bad[0]['line']!r}")
-    return parsed
-
-
-def read_profiles(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
-    """Headerless profile lines ``page_id,name,nationality,country,hobby``."""
+    if on_malformed == "fail":
+        bad = rejected.select("line", "reason").limit(1).collect()
+        if bad:
+            raise ValueError(f"malformed line ({bad[0]['reason']}): {bad[0]['line']!r}")
+    elif rejected_path:
+        rejected.write.mode("errorifexists").parquet(rejected_path)
+    return parsed.drop("line_id")
+
+
+def read_profiles(spark: SparkSession, path: str, on_malformed: str = "fail",
+                  required: list[str] | None = None,
+                  rejected_path: str | None = None) -> DataFrame:
+    """Headerless profile lines ``page_id,name,nationality,country,hobby``.
+
+    Lines that fail the checks of the ``required`` fields (by default all) stop
+    the job, or are left out and saved with their reason at ``rejected_path``.
+    """
     lines = _text_lines(spark, path, "profiles")
-    return _checked(parse_profile_lines(lines).drop("line_id"),
-                    rejected_raw_lines(lines), on_malformed)
+    return _checked(parse_profile_lines(lines, required),
+                    rejected_lines(lines, "profiles", required), on_malformed, rejected_path)
 
 
-def read_associates(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
-    """Headerless friendship lines ``edge_id,person_a,person_b``."""
+def read_associates(spark: SparkSession, path: str, on_malformed: str = "fail",
+                    required: list[str] | None = None,
+                    rejected_path: str | None = None) -> DataFrame:
+    """Headerless friendship lines ``edge_id,person_a,person_b``, checked like profiles."""
     lines = _text_lines(spark, path, "associates")
-    return _checked(parse_associate_lines(lines).drop("line_id"),
-                    rejected_raw_lines(lines), on_malformed)
+    return _checked(parse_associate_lines(lines, required),
+                    rejected_lines(lines, "associates", required), on_malformed, rejected_path)
 
 
-def read_access_logs(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
-    """Headerless log lines ``access_id,accessor,accessed,access_type,age_minutes``."""
+def read_access_logs(spark: SparkSession, path: str, on_malformed: str = "fail",
+                     required: list[str] | None = None,
+                     rejected_path: str | None = None) -> DataFrame:
+    """Headerless log lines ``access_id,accessor,accessed,access_type,age_minutes``,
+    checked like profiles."""
     lines = _text_lines(spark, path, "access_logs")
-    return _checked(parse_access_log_lines(lines).drop("line_id"),
-                    rejected_raw_lines(lines), on_malformed)
+    return _checked(parse_access_log_lines(lines, required),
+                    rejected_lines(lines, "access_logs", required), on_malformed, rejected_path)
 
 
 # Reference SQL (DuckDB) for the parsers: lists are 1-based there.

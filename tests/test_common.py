@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from friendlens.operators import friendships
 from friendlens.operators.common import counts_with_distinct, sequence_within_key
 
 
@@ -30,3 +31,18 @@ def test_counts_with_distinct(spark):
     df = spark.createDataFrame(rows, "k bigint, v bigint")
     got = {tuple(r) for r in counts_with_distinct(df, ["k"], "v", "n", "d").collect()}
     assert got == {(1, 5000, 50), (2, 2, 1), (3, 1, 0)}
+
+
+def test_rows_of_a_popular_person_are_spread_over_tasks(spark, monkeypatch):
+    # Made-up people: everyone is a friend of person 1, who never visited a page.
+    monkeypatch.setattr(friendships, "EXPAND_CHUNK", 10)
+    people = spark.createDataFrame([(1, "An", "x", "y", "z")],
+                                   "page_id long, name string, nationality string, "
+                                   "country string, hobby string")
+    friends = spark.createDataFrame([(i, 1, i) for i in range(2, 402)],
+                                    "edge_id long, person_a long, person_b long")
+    visits = spark.createDataFrame([], "accessor long, accessed long")
+    rows = (friendships.unvisited_friendships(people, friends, visits).where("page_id = 1")
+            .groupBy(F.spark_partition_id()).count().collect())
+    assert sum(r["count"] for r in rows) == 400
+    assert len(rows) > 4

@@ -80,3 +80,31 @@ def test_top_pages_report_keeps_rank_order(spark, tiny_dir):
     assert len(lines) == 10
     counts = [int(line.split("\t")[1].split(" ")[0]) for line in lines]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_text_jobs_check_only_the_fields_they_need(spark):
+    # Made-up lines: a visit whose age is no number, a profile without a hobby.
+    folder = tempfile.mkdtemp(prefix="job-fields-")
+    people, visits = os.path.join(folder, "people.csv"), os.path.join(folder, "visits.csv")
+    with open(people, "w", encoding="utf-8") as f:
+        f.write("1,An,Viet Nam,84\n2,Bo,Chad,84,chess\n")
+    with open(visits, "w", encoding="utf-8") as f:
+        f.write("1,1,2,view,abc\n2,1,2,view,5\n")
+
+    def run(job, *more):
+        out = os.path.join(folder, f"{job}{len(more)}")
+        code = jobs.main([job, "--profiles-text", people, "--access-logs-text", visits,
+                          "--out", out, *more])
+        return code, out
+
+    code, out = run("country_profile_counts")
+    assert code == 0 and [r.value for r in spark.read.text(out).collect()] == ["84\t2"]
+    code, out = run("top_accessed_pages")
+    assert code == 0 and spark.read.text(out).first().value == "2\t2 Bo Chad"
+    code, out = run("repeat_visitors")
+    assert code == 0 and [r.value for r in spark.read.text(out).collect()] == ["1\tAn 2 1"]
+    assert run("inactive_accounts")[0] == 1
+    code, out = run("inactive_accounts", "--on-malformed", "drop")
+    assert code == 0
+    saved = spark.read.parquet(f"{out}_rejected/access_logs").collect()
+    assert [(r.reason, r.line) for r in saved] == [("bad_age", "1,1,2,view,abc")]

@@ -65,13 +65,16 @@ CASES = {
     "parse_access_log_lines": L.PARSE_ACCESS_LOG_LINES_SQL,
     "rejected_raw_lines": L.REJECTED_RAW_LINES_SQL,
     "raw_friend_counts": R.RAW_FRIEND_COUNTS_SQL,
+    "raw_top_accessed_pages": A.RAW_TOP_ACCESSED_PAGES_SQL,
+    "raw_country_profile_counts": P.RAW_COUNTRY_PROFILE_COUNTS_SQL,
+    "visitor_retention": A.VISITOR_RETENTION_SQL,
     "append_access_batch": M.APPEND_ACCESS_BATCH_SQL,
     "append_friendship_batch": M.APPEND_FRIENDSHIP_BATCH_SQL,
     "friend_count_report_lines": R.FRIEND_COUNT_REPORT_LINES_SQL,
     "above_average_report_lines": R.ABOVE_AVERAGE_REPORT_LINES_SQL,
 }
 
-ORDERED = {"top_accessed_pages", "top_visitors"}
+ORDERED = {"top_accessed_pages", "raw_top_accessed_pages", "top_visitors"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -164,7 +164,8 @@ def _merge_batch(spark: SparkSession, i: Inputs, job: str, out: str) -> None:
     The first run seeds the table with the deduplicated input table.  Each run
     then commits only the batch rows whose key the table does not hold yet,
     found by an anti join against the table's key column alone.  Rejected
-    lines are kept beside the table under the same part number.
+    lines are kept beside the table in the same way, each once however often
+    the batch is run.
     """
     raw = i.table("raw_lines")
     if job == "append_access_batch":
@@ -179,9 +180,12 @@ def _merge_batch(spark: SparkSession, i: Inputs, job: str, out: str) -> None:
         versioned.commit_part(spark, out, i.table(name).dropDuplicates([key]))
         current = versioned.read_committed(spark, out, SCHEMAS[name])
     added = merge.new_rows(current, batch, key, columns).select(*columns)
-    number = versioned.commit_part(spark, out, added)
-    (landing.rejected_raw_lines(raw).where(F.col("source") == name)
-     .write.mode("overwrite").parquet(f"{out}/_rejected/part={number}"))
+    versioned.commit_part(spark, out, added)
+    rejected = landing.rejected_raw_lines(raw).where(F.col("source") == name)
+    known = versioned.read_committed(spark, f"{out}/_rejected", rejected.schema)
+    if known is not None:
+        rejected = rejected.join(known, ["line_id", "line"], "left_anti").select(known.columns)
+    versioned.commit_part(spark, f"{out}/_rejected", rejected)
 
 
 def parser() -> argparse.ArgumentParser:

@@ -34,7 +34,14 @@ def test_batch_merge_is_idempotent(spark, tiny_dir):
     n = first.count()
     assert n == first.select("access_id").distinct().count()
     assert n > read_table(spark, tiny_dir, "access_logs").select("access_id").distinct().count()
+    def quarantine():
+        schema = "line_id bigint, source string, reason string, line string"
+        return versioned.read_committed(spark, f"{out}/_rejected", schema).collect()
+
+    rejected = quarantine()
+    assert rejected
     assert jobs.main(args) == 0
+    assert sorted(quarantine()) == sorted(rejected)
     again = versioned.read_committed(spark, out, ACCESS_LOGS_SCHEMA)
     assert again.count() == n
 

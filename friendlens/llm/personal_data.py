@@ -1,9 +1,9 @@
 """Personal data in texts: fixed patterns, and contexts learned from what they find.
 
 E-mail addresses, IP addresses, card and phone numbers have forms of their
-own.  They also serve as seeds: the words before and after them are lexical
-patterns, and words with digits that stand in the same contexts may be
-identifiers of a form that no rule knows.  Patterns and instances make up a
+own.  They also serve as seeds: the words before them and the words after them
+are lexical patterns, and words with digits that stand next to the same words may
+be identifiers of a form that no rule knows.  Patterns and instances make up a
 graph.  A pattern is as reliable as the instances it occurs with, an instance as
 its patterns say, and after a few rounds the patterns with high confidence
 and enough seeds name the instances that were unseen so far.
@@ -32,6 +32,11 @@ LEARNED = "id"
 ROUNDS = 3
 # A pattern is used if it is this reliable and at least so many different seeds stand in it.
 LEAST_CONFIDENCE, LEAST_SEEDS = 0.8, 5
+# The last two words before an instance and the first two after it.
+_BEFORE = r"(?<!\S)(?:\S++\s++)?\S++(?=\s*+\z)"
+_AFTER = r"\A\s*+(\S++(?:\s++\S++)?)"
+# In a pattern, the end of the text and another instance.  As blanks they equal no word.
+_EDGE, _OTHER = "\n", "\t"
 
 
 def _digits(match: Column) -> Column:
@@ -94,30 +99,42 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
         *(_spans_of(kind, order) for order, kind in enumerate(KINDS)))))
 
 
+def _context(side: str, words: Column, beyond: Column) -> Column:
+    """A pattern: up to two words on one side of an instance, and what ends them if fewer."""
+    words = F.lower(F.regexp_replace(words, r"\s+", " "))
+    return F.concat(F.lit(side), words,
+                    F.when(F.contains(words, F.lit(" ")), F.lit("")).otherwise(beyond))
+
+
 def _contexts(docs: DataFrame) -> DataFrame:
-    """Words with digits and their neighbours: doc_id, start, end, instance, pattern, seed.
+    """Words with digits and their neighbours: doc_id, start, end, instance, patterns, seed.
 
-    Found matches are first replaced by a private character of equal length, so that
-    a number with blanks is one instance.
+    The words before and those after an instance are a pattern each.  A pattern
+    ends early at the text's end or at another instance, and says which it was.
     """
-    token = r"(?<![^\s])[^\s]*[0-9][^\s]*"
+    token = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
     marked = docs.where(F.coalesce(F.col("text").rlike("[0-9]"), F.lit(False)))
     between = F.split("text", token)
     matches = F.regexp_extract_all("text", F.lit(token), F.lit(0))
     steps = F.arrays_zip(between.alias("gap"), matches.alias("word"),
                          F.slice(between, 2, F.size(between)).alias("after"))
     rows = marked.select("doc_id", F.col("base_spans"), steps.alias("_steps"))
-    lengths = F.transform("_steps", lambda s: F.struct(
-        s["word"].alias("word"), F.length(s["gap"]).cast("long").alias("gap"),
-        F.lower(F.regexp_extract(s["gap"], r"([^\s]+\s+[^\s]+)\s+$", 1)).alias("before"),
-        F.lower(F.regexp_extract(s["after"], r"^\s+([^\s]+)", 1)).alias("after")))
+
+    def beyond(last: Column) -> Column:
+        return F.when(last, F.lit(_EDGE)).otherwise(F.lit(_OTHER))
+
+    lengths = F.transform("_steps", lambda s, i: F.struct(
+        s["word"].alias("word"), F.length(s["gap"]).cast("long").alias("gap"), F.array(
+            _context("<", F.regexp_extract(s["gap"], _BEFORE, 0), beyond(i == 0)),
+            _context(">", F.regexp_extract(s["after"], _AFTER, 1),
+                     beyond(i == F.size("_steps") - 2))).alias("patterns")))
     state = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(
-        "array<struct<start:bigint,word:string,before:string,after:string>>").alias("found"))
+        "array<struct<start:bigint,word:string,patterns:array<string>>>").alias("found"))
 
     def walk(s: Column, x: Column) -> Column:
         first = s["at"] + x["gap"]
-        row = F.struct(first.alias("start"), x["word"].alias("word"), x["before"].alias("before"),
-                       x["after"].alias("after"))
+        row = F.struct(first.alias("start"), x["word"].alias("word"),
+                       x["patterns"].alias("patterns"))
         return F.struct((first + F.coalesce(F.length(x["word"]), F.lit(0))).alias("at"),
                         F.when(x["word"].isNotNull(), F.concat(s["found"], F.array(row)))
                         .otherwise(s["found"]).alias("found"))
@@ -127,9 +144,7 @@ def _contexts(docs: DataFrame) -> DataFrame:
     end = F.col("start") + F.length("word")
     seed = F.exists("base_spans", lambda b: (b["start"] < end) & (b["end"] > F.col("start")))
     return found.select("doc_id", "start", end.alias("end"), F.col("word").alias("instance"),
-                        F.concat_ws(" _ ", "before", "after").alias("pattern"), seed.alias("seed"),
-                        ((F.col("before") != "") & (F.col("after") != "")).alias("_whole")
-                        ).where("_whole").drop("_whole")
+                        "patterns", seed.alias("seed"))
 
 
 def learned_spans(contexts: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -138,7 +153,8 @@ def learned_spans(contexts: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     Edges of the graph are distinct pairs of pattern and instance.  Seeds keep
     the score 1; other instances start at 0 and get the mean of their patterns.
     """
-    edges = (contexts.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
+    single = contexts.withColumn("pattern", F.explode("patterns")).drop("patterns")
+    edges = (single.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
              .withColumn("score", F.col("seed").cast("double")).checkpoint())
     for _ in range(rounds):
         patterns = (edges.groupBy("pattern").agg(
@@ -150,7 +166,7 @@ def learned_spans(contexts: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                  .select("pattern", "instance", "seed", "score").checkpoint())
     reliable = (patterns.where((F.col("confidence") >= LEAST_CONFIDENCE)
                                & (F.col("seeds") >= LEAST_SEEDS)).select("pattern").checkpoint())
-    return contexts.where(~F.col("seed")).join(reliable, "pattern", "left_semi").select(
+    return single.where(~F.col("seed")).join(reliable, "pattern", "left_semi").select(
         "doc_id", "start", "end")
 
 

@@ -176,3 +176,16 @@ def test_contexts_find_unseen_identifiers(spark):
     found = {r.doc_id: [s.kind for s in r.spans]
              for r in personal_data.find_personal_data(docs).collect()}
     assert found[100] == ["id"] and found[101] == []
+
+
+def test_contexts_of_one_side_are_enough(spark):
+    # Made-up lines: codes at the start and end of a text and in a row of codes.
+    seeds = [(i, f"please write to user{i}@mail.example today or call") for i in range(40)]
+    unseen = [(100, "please write to AB-77-XYZ"), (101, "AB-78-XYZ today or call"),
+              (102, "write to 77-AB 78-CD today or 5"), (103, "1984"), (104, "5 6")]
+    docs = spark.createDataFrame(seeds + unseen, "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans]
+             for r in personal_data.find_personal_data(docs).collect()}
+    assert found[100] == [("id", 16, 25)] and found[101] == [("id", 0, 9)]
+    assert found[102] == [("id", 9, 14), ("id", 15, 20)]
+    assert found[103] == found[104] == []

@@ -32,9 +32,13 @@ LEARNED = "id"
 ROUNDS = 3
 # A pattern is used if it is this reliable and at least so many different seeds stand in it.
 LEAST_CONFIDENCE, LEAST_SEEDS = 0.8, 5
-# The last two words before an instance and the first two after it.
+# The last two words before an instance and the first two after it, without signs
+# attached to the instance, such as brackets and commas.
+_ATTACHED = r"(?<![^\s\p{L}\p{N}])[^\s\p{L}\p{N}]++\z"
 _BEFORE = r"(?<!\S)(?:\S++\s++)?\S++(?=\s*+\z)"
-_AFTER = r"\A\s*+(\S++(?:\s++\S++)?)"
+_AFTER = r"\A[^\s\p{L}\p{N}]*+\s*+(\S++(?:\s++\S++)?)"
+# Private characters that stand for a found match: its first character and the others.
+_MARK, _MORE = "\ue000", "\ue001"
 # In a pattern, the end of the text and another instance.  As blanks they equal no word.
 _EDGE, _OTHER = "\n", "\t"
 
@@ -106,45 +110,77 @@ def _context(side: str, words: Column, beyond: Column) -> Column:
                     F.when(F.contains(words, F.lit(" ")), F.lit("")).otherwise(beyond))
 
 
+def _with_marks(docs: DataFrame) -> DataFrame:
+    """Adds ``marked``: the text, where each found match is a mark of its length without blanks.
+
+    Matches that overlap are one mark.
+    """
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(
+        "array<struct<from:bigint,start:bigint,end:bigint,first:string>>").alias("parts"))
+
+    def walk(s: Column, b: Column) -> Column:
+        part = F.struct(
+            s["at"].alias("from"), F.greatest(b["start"], s["at"]).alias("start"),
+            b["end"].alias("end"),
+            F.when(b["start"] >= s["at"], F.lit(_MARK)).otherwise(F.lit(_MORE)).alias("first"))
+        return F.when(b["end"] > s["at"], F.struct(b["end"].alias("at"), F.concat(
+            s["parts"], F.array(part)).alias("parts"))).otherwise(s)
+
+    def cut(text: Column, start: Column, end: Column) -> Column:
+        return F.substring(text, start.cast("int") + 1, (end - start).cast("int"))
+
+    # The text's own characters of this kind must not pass for marks.
+    own = F.translate("text", _MARK + _MORE, "\ue002\ue002")
+    parts = docs.withColumn("_own", own).withColumn("_parts", F.aggregate(
+        "base_spans", start, walk))
+    marks = F.transform("_parts.parts", lambda p: F.concat(
+        cut(F.col("_own"), p["from"], p["start"]), p["first"],
+        F.repeat(F.lit(_MORE), (p["end"] - p["start"] - 1).cast("int"))))
+    return parts.withColumn("marked", F.concat(F.array_join(marks, ""), cut(
+        F.col("_own"), F.col("_parts.at"), F.length("_own")))).drop("_own", "_parts")
+
+
 def _contexts(docs: DataFrame) -> DataFrame:
-    """Words with digits and their neighbours: doc_id, start, end, instance, patterns, seed.
+    """Instances and their neighbours: doc_id, start, end, instance, patterns, seed.
 
-    The words before and those after an instance are a pattern each.  A pattern
-    ends early at the text's end or at another instance, and says which it was.
+    Instances are the found matches, whatever they hold, and all other words with
+    digits.  The words before and those after an instance are a pattern each.  A
+    pattern ends early at the text's end or at another instance, and says which it was.
     """
-    token = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-    marked = docs.where(F.coalesce(F.col("text").rlike("[0-9]"), F.lit(False)))
-    between = F.split("text", token)
-    matches = F.regexp_extract_all("text", F.lit(token), F.lit(0))
+    blank = rf"\s{_MARK}{_MORE}"
+    token = rf"{_MARK}{_MORE}*+|(?<![^{blank}])[^{blank}0-9]*+[0-9][^{blank}]*+"
+    marked = _with_marks(docs.where(F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))))
+    between = F.split("marked", token)
+    matches = F.regexp_extract_all("marked", F.lit(token), F.lit(0))
     steps = F.arrays_zip(between.alias("gap"), matches.alias("word"),
                          F.slice(between, 2, F.size(between)).alias("after"))
-    rows = marked.select("doc_id", F.col("base_spans"), steps.alias("_steps"))
+    rows = marked.select("doc_id", "text", steps.alias("_steps"))
 
     def beyond(last: Column) -> Column:
         return F.when(last, F.lit(_EDGE)).otherwise(F.lit(_OTHER))
 
     lengths = F.transform("_steps", lambda s, i: F.struct(
         s["word"].alias("word"), F.length(s["gap"]).cast("long").alias("gap"), F.array(
-            _context("<", F.regexp_extract(s["gap"], _BEFORE, 0), beyond(i == 0)),
+            _context("<", F.regexp_extract(F.regexp_replace(s["gap"], _ATTACHED, ""), _BEFORE, 0),
+                     beyond(i == 0)),
             _context(">", F.regexp_extract(s["after"], _AFTER, 1),
                      beyond(i == F.size("_steps") - 2))).alias("patterns")))
     state = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(
-        "array<struct<start:bigint,word:string,patterns:array<string>>>").alias("found"))
+        "array<struct<start:bigint,end:bigint,instance:string,patterns:array<string>,seed:boolean>>")
+        .alias("found"))
 
     def walk(s: Column, x: Column) -> Column:
-        first = s["at"] + x["gap"]
-        row = F.struct(first.alias("start"), x["word"].alias("word"),
-                       x["patterns"].alias("patterns"))
-        return F.struct((first + F.coalesce(F.length(x["word"]), F.lit(0))).alias("at"),
+        first, length = s["at"] + x["gap"], F.coalesce(F.length(x["word"]), F.lit(0))
+        seed = F.startswith(x["word"], F.lit(_MARK))
+        row = F.struct(first.alias("start"), (first + length).alias("end"), F.when(
+            seed, F.substring(F.col("text"), first.cast("int") + 1, length))
+            .otherwise(x["word"]).alias("instance"), x["patterns"].alias("patterns"),
+            seed.alias("seed"))
+        return F.struct((first + length).alias("at"),
                         F.when(x["word"].isNotNull(), F.concat(s["found"], F.array(row)))
                         .otherwise(s["found"]).alias("found"))
 
-    found = rows.select("doc_id", "base_spans", F.inline(
-        F.aggregate(lengths, state, walk, lambda s: s["found"])))
-    end = F.col("start") + F.length("word")
-    seed = F.exists("base_spans", lambda b: (b["start"] < end) & (b["end"] > F.col("start")))
-    return found.select("doc_id", "start", end.alias("end"), F.col("word").alias("instance"),
-                        "patterns", seed.alias("seed"))
+    return rows.select("doc_id", F.inline(F.aggregate(lengths, state, walk, lambda s: s["found"])))
 
 
 def learned_spans(contexts: DataFrame, rounds: int = ROUNDS) -> DataFrame:

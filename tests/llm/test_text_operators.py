@@ -189,3 +189,16 @@ def test_contexts_of_one_side_are_enough(spark):
     assert found[100] == [("id", 16, 25)] and found[101] == [("id", 0, 9)]
     assert found[102] == [("id", 9, 14), ("id", 15, 20)]
     assert found[103] == found[104] == []
+
+
+def test_seeds_may_hold_blanks_or_no_digit(spark):
+    # Made-up lines: phone numbers with blanks, and addresses without a digit in brackets.
+    phones = [(i, f"ring me under +1 (555) 010-99{i} after the lunch") for i in range(10, 40)]
+    mails = [(i, f"my address ({'abcdefghij'[i]}@mail.example), as before") for i in range(10)]
+    unseen = [(100, "ring me under DESK-77 or later"), (101, "my address AB-77, as before"),
+              (102, "\ue000 \ue000\ue001 the size is 12")]
+    docs = spark.createDataFrame(phones + mails + unseen, "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans]
+             for r in personal_data.find_personal_data(docs).collect()}
+    assert found[100] == [("id", 14, 21)] and found[101] == [("id", 11, 17)]
+    assert found[102] == [] and found[10] == [("phone", 14, 31)]

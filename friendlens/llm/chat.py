@@ -24,6 +24,8 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 _CONTROL = r"(<(?=\||/?s>|<?/?SYS>)|\[(?=/?INST\]))"
 _TURNS = "array<struct<role:string,text:string>>"
 LEARNED_ROLE = "assistant"
+_BROKEN = "_broken_record"
+_QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+'  # up to the closing quote
 
 
 @dataclass(frozen=True)
@@ -55,15 +57,24 @@ class Layout:
                 for missing in combinations(self.optional, n)]
 
     def read(self, record: Column) -> Column:
-        if self.turns:
-            turns = F.try_variant_get(record, f"$.{self.turns}",
-                                      f"array<struct<{self.role}:string,{self.text}:string>>")
-            return F.transform(turns, lambda t: F.struct(
-                self._renamed(t[self.role]).alias("role"),
-                F.coalesce(t[self.text], F.lit("")).alias("text")))
-        turns = F.array(*(F.struct(F.lit(role).alias("role"), F.try_variant_get(
-            record, f"$.{name}", "string").alias("text")) for role, name in self.fields))
-        return F.filter(turns, lambda t: t["text"].isNotNull())
+        """The turns of a JSON string of this layout; null if it is broken."""
+        fields = (f"`{self.turns}` array<struct<`{self.role}`:string,`{self.text}`:string>>"
+                  if self.turns else ", ".join(f"`{name}` string" for _, name in self.fields))
+        parsed = F.from_json(record, f"{fields}, {_BROKEN} string", {
+            "maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": _BROKEN})
+
+        def turns(r: Column) -> Column:
+            if self.turns:
+                return F.transform(r[self.turns], lambda t: F.struct(
+                    self._renamed(t[self.role]).alias("role"),
+                    F.coalesce(t[self.text], F.lit("")).alias("text")))
+            return F.filter(F.array(*(F.struct(F.lit(role).alias("role"), r[name].alias("text"))
+                                      for role, name in self.fields)),
+                            lambda t: t["text"].isNotNull())
+
+        # As the item of a list the record is parsed once, not once for each field.
+        return F.get(F.transform(F.array(parsed), lambda r: F.when(r[_BROKEN].isNull(), turns(r))),
+                     F.lit(0))
 
     def _renamed(self, role: Column) -> Column:
         role = F.coalesce(role, F.lit(""))
@@ -81,6 +92,18 @@ LAYOUTS = (
 )
 
 
+def outline(record: Column) -> Column:
+    """A JSON string with its field names but empty texts, zeros, and repeated items once.
+
+    It stays small however long the texts and lists are, while a variant may
+    hold no more than 128 MiB.
+    """
+    names = F.regexp_replace(record, rf'(?s)({_QUOTED}"\s*+:)|{_QUOTED}(")', "$1$2$2")
+    zeros = F.regexp_replace(names, r"(?<=[:,\[\s])-?[0-9][0-9.eE+-]*+", "0")
+    return F.regexp_replace(
+        zeros, r'((?:\{[^{}]*+\}|""|0|true|false|null)\s*+,\s*+)\1++', "$1")
+
+
 def fingerprint(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
     """Hash of a variant's nested field names, types and unknown plain fields left out."""
     known = "|".join(sorted({n for layout in layouts for n in layout.names()}))
@@ -96,12 +119,15 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     Null texts are empty.  Records of an unknown layout, broken JSON and null
     give null, so they can be told from a record that has no turns.
     """
-    parsed = records.withColumn("_record", F.try_parse_json("record"))
+    parsed = records.withColumn("_outline", outline(F.col("record")))
+    # An outline that is too large for a variant raises; it must not pass for broken JSON.
+    parsed = parsed.withColumn("_record", F.coalesce(F.try_parse_json("_outline"), F.when(
+        F.octet_length("_outline") > 1 << 26, F.parse_json("_outline"))))
     parsed = parsed.withColumn("_shape", fingerprint(F.col("_record"), layouts))
     turns = F.coalesce(*(F.when(F.col("_shape").isin(*(F.xxhash64(F.lit(s)) for s in layout.shapes())),
-                                layout.read(F.col("_record"))) for layout in layouts),
+                                layout.read(F.col("record"))) for layout in layouts),
                        F.lit(None).cast(_TURNS))
-    return parsed.withColumn("turns", turns).drop("_record", "_shape")
+    return parsed.withColumn("turns", turns).drop("_outline", "_record", "_shape")
 
 
 def escaped(text: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from friendlens.llm.chat import canonical_turns, format_chats, read_chats
 from friendlens.llm.near_vectors import near_duplicate_vectors
@@ -75,3 +76,24 @@ def test_chats_of_all_layouts(spark):
     assert [tuple(t) for t in back[3].turns] == [("system", "a"), ("assistant", "c")]
     assert all(back[i].turns is None for i in (4, 5, 6))
     assert canonical_turns(chats.where("false")).count() == 0
+
+
+def test_chats_of_any_length(spark):
+    # Made-up records: one text of 21 million characters, and 140,000 turns of 1,000.
+    turn = '{"role":"user","n":12,"content":"' + "b" * 1000 + '"}'
+    records = spark.range(2).select("id", F.when(F.col("id") == 0, F.concat(
+        F.lit('{"prompt":"'), F.repeat(F.lit("a"), F.lit(21_000_000)),
+        F.lit('","completion":"\\"b"}'))).otherwise(F.concat(
+            F.lit('{"messages":['), F.repeat(F.lit(turn + ","), F.lit(139_999)),
+            F.lit(turn + "]}"))).alias("record"))
+    found = canonical_turns(records).select("id", F.size("turns").alias("n"), F.aggregate(
+        "turns", F.lit(0), lambda n, t: n + F.length(t["text"])).alias("chars")).collect()
+    assert sorted(map(tuple, found)) == [(0, 2, 21_000_002), (1, 140_000, 140_000_000)]
+
+
+def test_broken_chats_have_no_turns(spark):
+    # Made-up records, corrupted on purpose behind the first text.
+    rows = [(1, '{"prompt":"a","completion":"\\q"}'), (2, '{"prompt":"a","completion":"b"'),
+            (3, '{"messages":[{"role":"user","content":"a"},{"role":"user","content":"\\q"}]}')]
+    found = canonical_turns(spark.createDataFrame(rows, "conv_id long, record string")).collect()
+    assert [r.turns for r in found] == [None] * 3

@@ -3,9 +3,10 @@
 A document is its set of distinct runs of five words.  256 minima are taken
 over each set.  The first 128 form 32 bands of four: documents that agree on a
 band meet in a bucket, which misses a pair of similarity 0.75 about five times
-in a million.  Of all minima only the two low bits are kept, 64 bytes a
+in a million.  Of all minima only two bits of a hash are kept, 64 bytes a
 document, and the share of equal bit pairs, corrected for chance agreement,
-estimates the similarity of a pair before its whole sets are compared.
+estimates the similarity of a pair before its whole sets are compared.  Small
+sets are compared without an estimate.
 
 Documents with equal sets are one class from the start.  In a bucket not all
 pairs are formed: everyone is compared with one leader, then those still apart
@@ -40,6 +41,8 @@ LEADER_ROUNDS, ALL_PAIRS_SHARE = 3, 4000
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 20
 # The estimate's deviation is 0.033 at similarity 0.75; 4.6 of them are allowed.
 ESTIMATE_MARGIN = 0.15
+# A set with fewer shingles is always compared whole, which costs little.
+SMALL_SET = 64
 _BATCH_BYTES = 8 << 20
 _ODD = np.random.default_rng(20).integers(0, 1 << 63, MINIMA + 16, dtype=np.uint64) * 2 + 1
 _FACTOR, _STEP = _ODD[:MINIMA].astype(np.uint32), (_ODD[:MINIMA] >> 32).astype(np.uint32)
@@ -124,8 +127,9 @@ def _plausible(a: str, b: str, percent: int) -> Column:
     """Whether sizes and signatures leave open that a pair is similar enough."""
     small, large = (f(f"{a}.n_shingles", f"{b}.n_shingles") for f in (F.least, F.greatest))
     return ((small * 100 >= large * percent)
-            & (estimated_similarity(F.col(f"{a}.bits"), F.col(f"{b}.bits"))
-               >= percent / 100 - ESTIMATE_MARGIN))
+            & ((small < SMALL_SET)
+               | (estimated_similarity(F.col(f"{a}.bits"), F.col(f"{b}.bits"))
+                  >= percent / 100 - ESTIMATE_MARGIN)))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -229,7 +233,8 @@ def _compare_blocks(percent: int):
         for word in bits.T:
             x = word[left][:, None] ^ word[right]
             unlike += np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555))
-        open_pairs &= (0.75 - unlike / MINIMA) / 0.75 >= percent / 100 - ESTIMATE_MARGIN
+        open_pairs &= ((small < SMALL_SET)
+                       | ((0.75 - unlike / MINIMA) / 0.75 >= percent / 100 - ESTIMATE_MARGIN))
         rows, columns = open_pairs.any(axis=1), open_pairs.any(axis=0)
         left, right, open_pairs = left[rows], right[columns], open_pairs[rows][:, columns]
         shingles = block["shingles"].to_numpy()
@@ -290,15 +295,16 @@ def _groups_by_bucket(members: DataFrame, links: DataFrame) -> tuple[DataFrame,
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """What pairs are judged by: doc_id, n_shingles, packed low bits, the whole set."""
+    """What pairs are judged by: doc_id, n_shingles, packed bit pairs, the whole set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, bits, sets = [], [], []
             for shingles in shingle_sets(batch["text"]):
-                least = _minima(shingles)
-                low = np.stack([least & 1, least >> 1 & 1], axis=1).astype(np.uint8)
+                # The low bits of a minimum depend on those of its shingle alone.
+                least = _mixed(_mixed(_minima(shingles).astype(np.uint64)))
+                pairs = np.stack([least >> 62 & 1, least >> 63], axis=1).astype(np.uint8)
                 sizes.append(len(shingles))
-                bits.append(np.packbits(low.ravel()).view(np.int64))
+                bits.append(np.packbits(pairs.ravel()).view(np.int64))
                 sets.append(shingles.view(np.int64))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(

@@ -119,6 +119,17 @@ def test_estimate_is_close(spark, docs):
     assert abs(row[0] - len(sets[0] & sets[1]) / len(sets[0] | sets[1])) < 0.15
 
 
+def test_short_texts_at_the_limit_are_linked(spark):
+    # Texts of eight words and their first seven: three of four shingles in common.
+    rows = []
+    for i in range(1000):
+        words = [f"w{i}x{k}" for k in range(8)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:7]))]
+    found = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {
+        i: i - i % 2 for i in range(2000)}
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mixed_copies(docs).toPandas()
     assert (rows["copies"] <= 2).all() and len(rows) == docs.count()

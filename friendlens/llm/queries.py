@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendlens.llm import quality
+from friendlens.llm.exact_copies import exact_copies
+from friendlens.llm.lexical_search import rank_documents
 from friendlens.llm.licenses import scan_licenses
 from friendlens.llm.mixing import mixed_copies
 from friendlens.llm.near_text import near_duplicates
 from friendlens.llm.near_vectors import near_duplicate_vectors
 from friendlens.llm.personal_data import KINDS, find_personal_data, spans_text
 from friendlens.llm.packing import pack_documents
+from friendlens.llm.phrases import collocations
 from friendlens.llm.token_files import read_token_files, write_token_files
 from friendlens.llm.warc import read_archives, write_archives
 from friendlens.session import scratch_path
@@ -83,3 +86,18 @@ def personal_data_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, KINDS), F.sha2(spans_text("base_spans"), 256)
                         .alias("base_sha256"), spans_text("spans").alias("spans"))
+
+
+def copied_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the one that stays of all documents with its text."""
+    return exact_copies(_table(spark, base_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words."""
+    return collocations(_table(spark, base_dir, "documents"))
+
+
+def benchmark_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(_table(spark, base_dir, "benchmark"), _table(spark, base_dir, "documents"))

@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from friendlens.session import scratch_path
+
+
+def stored(table: DataFrame, label: str) -> DataFrame:
+    """``table`` written as Parquet to the shared folder and read back.
+
+    Whatever follows starts from the files, whichever executors are lost, and
+    reads only the columns it needs.
+    """
+    path = scratch_path(table.sparkSession, label)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -28,7 +28,7 @@ from friendlens.llm.storage import stored
 from friendlens.llm.words import byte_table, split_words, text_slices, translated
 from friendlens.session import ship_package
 
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 MAP_BITS = 26
 # Full stops part the pieces of a text, and white space its words.
 _PIECES = byte_table({".": b".,;:!?\n\x0b\x0c\r", " ": b"\t"})
@@ -82,6 +82,13 @@ class PhraseIndex:
         return first[pair], second[pair], third[passed], counts[passed]
 
 
+def _own_words(words: pa.DictionaryArray, own: np.ndarray) -> pa.DictionaryArray:
+    """The ``own`` ones of ``words``, with a dictionary of just these."""
+    used, places = np.unique(np.asarray(words.indices)[own], return_inverse=True)
+    return pa.DictionaryArray.from_arrays(pa.array(places, pa.int32()),
+                                          words.dictionary.take(pa.array(used)))
+
+
 def _shard_row(lang: str, parts: list[pa.DictionaryArray]) -> tuple:
     words = pa.chunked_array(parts).unify_dictionaries()
     dictionary = words.chunk(0).dictionary
@@ -122,7 +129,7 @@ def index_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
                 langs = batch["lang"].slice(start, len(texts)).dictionary_encode()
                 of_word = np.asarray(langs.indices)[owner]
                 for i, lang in enumerate(langs.dictionary.to_pylist()):
-                    own = words.filter(pa.array(of_word == i))
+                    own = _own_words(words, of_word == i)
                     borders = np.flatnonzero(np.asarray(
                         pc.equal(own.dictionary, _BORDER))[np.asarray(own.indices)])
                     begin = 0

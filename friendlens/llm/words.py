@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 
 
 def byte_table(replaced: dict[str, bytes]) -> bytes:

@@ -9,9 +9,10 @@ Inputs come either from a folder of Parquet tables (``--tables``) or from the
 headerless comma-separated files (``--profiles-text``, ``--associates-text``,
 ``--access-logs-text``).  Report jobs write ``key<TAB>value`` text lines and
 refuse an output folder that already exists; text lines left out with
-``--on-malformed drop`` are saved in ``<out>_rejected``; table jobs write Parquet, the
-batch merges as a new committed version of the target table.  Any failure
-ends the process with a non-zero exit code.
+``--on-malformed drop`` are saved in ``<out>_rejected``.  Table jobs keep a store of
+Parquet tables at ``--out`` (see ``sources.store``), whose tables a rerun replaces; the
+batch merges append to a table.  Any failure ends the process with a
+non-zero exit code.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friendlens.operators import activity, friendships, merge, profiles
-from friendlens.session import build_session
+from friendlens.operators import (activity, erasure, forecast, friendships, merge, nightly,
+                                  profiles, recommendations)
+from friendlens.session import build_session, work_dir
 from friendlens.sources import landing, reports, versioned
+from friendlens.sources.store import TableStore
 from friendlens.sources.tables import SCHEMAS, read_table
 from friendlens.streaming import jobs as streaming_jobs
 from friendlens.streaming import sessions as streaming_sessions
+from friendlens.streaming import windows as streaming_windows
 
 
 # The fields that a job uses of each text file, where it doesn't need all of them.
@@ -129,11 +133,15 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
                 "country", "profile_count", byte_order=True)
     elif job == "rejected_raw_lines":
         landing.rejected_raw_lines(i.table("raw_lines")).write.mode("errorifexists").parquet(out)
-    elif job == "dedup_access_logs":
-        activity.dedup_access_logs(i.access_logs()).write.mode("errorifexists").parquet(out)
-    elif job == "current_profiles":
-        df = profiles.current_profiles(i.profiles(), i.table("profile_changes"))
-        df.write.mode("errorifexists").parquet(out)
+    elif job in TABLE_JOBS:
+        work_dir(spark)
+        store = TableStore(spark, out)
+        store.commit({job: [store.stage(job, TABLE_JOBS[job](i))]})
+    elif job in STORE_JOBS:
+        if not args.tables:
+            raise SystemExit(f"{job} reads --tables")
+        work_dir(spark)
+        STORE_JOBS[job](spark, args.tables, out)
     elif job in ("append_access_batch", "append_friendship_batch"):
         _merge_batch(spark, i, job, out)
     elif job in STREAMING_JOBS:
@@ -141,12 +149,29 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         # the same command again resumes from the recorded progress.
         if not args.tables:
             raise SystemExit("streaming jobs read --tables")
+        more = {"lateness": args.lateness} if job == "hourly_page_visits" else {}
         STREAMING_JOBS[job](spark, args.tables, out,
-                            max_files_per_trigger=args.max_files_per_trigger)
+                            max_files_per_trigger=args.max_files_per_trigger, **more)
     else:
         raise SystemExit(f"unknown job {job!r}")
 
 
+# Each makes one table of the store at --out anew.
+TABLE_JOBS = {
+    "dedup_access_logs": lambda i: activity.dedup_access_logs(i.access_logs()),
+    "current_profiles": lambda i: profiles.current_profiles(i.profiles(),
+                                                            i.table("profile_changes")),
+    "inactivity_forecast": lambda i: forecast.inactivity_forecast(i.access_logs()),
+    "page_recommendations": lambda i: recommendations.page_recommendations(
+        i.associates(), i.access_logs(), i.args.k),
+}
+
+# Each changes several tables of the store at --out with one commit.
+STORE_JOBS = {
+    "erase_deleted_profiles": erasure.erase_deleted_profiles,
+    "nightly_person_summary": nightly.nightly_person_summary,
+}
+
 STREAMING_JOBS = {
     "streaming_page_access_counts": streaming_jobs.streaming_page_access_counts,
     "streaming_friend_counts": streaming_jobs.streaming_friend_counts,
@@ -155,6 +180,7 @@ STREAMING_JOBS = {
     "streaming_current_profiles": streaming_jobs.streaming_current_profiles,
     "hourly_page_visits": streaming_jobs.hourly_page_visits,
     "visit_sessions": streaming_sessions.visit_sessions,
+    "windowed_page_access_counts": streaming_windows.windowed_page_access_counts,
 }
 
 
@@ -203,6 +229,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--days", type=int, default=90)
     p.add_argument("--max-files-per-trigger", type=int,
                    help="streaming jobs: files per micro-batch, to bound a backlog")
+    p.add_argument("--lateness", help="hourly_page_visits: write an hour once the newest visit "
+                                      "is this far past it, for example '11 days'")
     p.add_argument("--master")
     return p
 

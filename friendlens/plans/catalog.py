@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from friendlens.operators import activity, friendships, graph, merge, prediction, profiles, sketches
+from friendlens.operators import (activity, erasure, forecast, friendships, graph, merge, nightly,
+                                  prediction, profiles, recommendations, sketches)
 from friendlens.sources import landing, reports
-from friendlens.session import scratch_path
+from friendlens.session import scratch_path, work_dir
 from friendlens.sources.tables import read_table
 from friendlens.streaming import jobs as streaming_jobs
 from friendlens.streaming import sessions as streaming_sessions
+from friendlens.streaming import windows as streaming_windows
 
 # The default nationality of the nationality-members query.
 DEFAULT_NATIONALITY = "Brazil"
@@ -483,4 +485,36 @@ def country_visit_flows(spark, base_dir):
                                         _t(spark, base_dir, "access_logs"))
 
 
+def inactivity_forecast(spark, base_dir):
+    """The risk that a visitor falls silent, with a backtest on held-out visitors."""
+    work_dir(spark)
+    return forecast.inactivity_forecast(_t(spark, base_dir, "access_logs"))
+
+
+def page_recommendations(spark, base_dir, k: int = 10):
+    """The k best pages for every visitor among those they never visited."""
+    work_dir(spark)
+    return recommendations.page_recommendations(_t(spark, base_dir, "associates"),
+                                                _t(spark, base_dir, "access_logs"), k)
+
+
+# --- jobs that write several tables at once ------------------------------------------
+
+def erase_deleted_profiles(spark, base_dir):
+    """Every row erased from the four tables because its person's profile was deleted."""
+    work_dir(spark)
+    return erasure.erase_deleted_profiles(spark, base_dir, scratch_path(spark, "erasure"))
+
+
+def nightly_person_summary(spark, base_dir):
+    """Load the landing lines of all files, then one row per person with all counts."""
+    return nightly.nightly_person_summary(spark, base_dir, scratch_path(spark, "nightly"))
+
+
+def windowed_page_access_counts(spark, base_dir):
+    """Visits and late visits per page and UTC day, from a stream whose days close."""
+    return streaming_windows.windowed_page_access_counts(
+        spark, base_dir, scratch_path(spark, "windowed_page_access_counts"))
+
+
 HOP_DISTANCES_SQL = graph.hop_distances_sql(DEFAULT_HOP_SOURCE)

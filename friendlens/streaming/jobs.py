@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 from friendlens.functions.columns import visit_time
 from friendlens.operators.friendships import directed_edges
 from friendlens.operators.profiles import PROFILE_VALUES, apply_latest_changes, unique_profiles
+from friendlens.sources.store import KeyedTable, TableStore
 from friendlens.sources.tables import SCHEMAS, read_table, table_path
-from friendlens.streaming.sinks import batch_writer, read_appended, read_changelog
+from friendlens.streaming.sinks import batch_writer, read_appended
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
@@ -130,11 +131,25 @@ def first_delivery(visits: DataFrame, copies_within: str | None = None) -> DataF
 
 # --- runnable jobs -----------------------------------------------------------------
 
+def upserts(table: KeyedTable) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each batch into ``table`` exactly once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if table.store.progress("batch") < batch_id:
+            table.store.commit(table.changed(batch), {"batch": batch_id})
+
+    return write
+
+
 def run_keyed(spark: SparkSession, stream: DataFrame, keys: list[str], work: str) -> DataFrame:
-    """Run an update-mode aggregation into a changelog under ``work``; read it back."""
-    out = f"{work}/table"
-    run(stream, "update", batch_writer(out), f"{work}/checkpoint")
-    return read_changelog(spark, out, keys)
+    """Keep the table ``current`` of the store under ``work`` at what an update-mode
+    aggregation says; read it back.
+
+    When the run ends, the table's folder holds one row per key and nothing else.
+    """
+    table = KeyedTable(TableStore(spark, f"{work}/store"), "current", keys)
+    run(stream, "update", upserts(table), f"{work}/checkpoint")
+    table.compact()
+    return table.read()
 
 
 def run_appended(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
@@ -192,14 +207,27 @@ def streaming_current_profiles(spark: SparkSession, base_dir: str, work: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Profiles kept current from the streamed edit feed.
 
-    The stream maintains the deciding change per page_id; the profiles table
-    as it stands is the base profiles with those changes applied.
+    The table ``current`` of the store under ``work`` starts from the base profiles.  The
+    stream maintains the deciding change per page_id, and each batch upserts and deletes
+    the profiles whose deciding change is new.
     """
     source = stream_table(spark, base_dir, "profile_changes", max_files_per_trigger)
-    stream = deciding_change_updates(source)
-    latest = run_keyed(spark, stream, ["page_id"], work)
-    base = unique_profiles(read_table(spark, base_dir, "profiles"))
-    return apply_latest_changes(base, latest)
+    table = KeyedTable(TableStore(spark, f"{work}/store"), "current", ["page_id"])
+    nothing = spark.createDataFrame([], deciding_change_updates(
+        read_table(spark, base_dir, "profile_changes")).schema)
+    if not table.store.parts("current"):
+        base = unique_profiles(read_table(spark, base_dir, "profiles"))
+        table.store.commit(table.replaced(apply_latest_changes(base, nothing)))
+
+    def changes(batch: DataFrame, batch_id: int) -> None:
+        upserted = apply_latest_changes(nothing.select("page_id", *PROFILE_VALUES), batch)
+        deleted = batch.where(F.col("op") == "delete").select("page_id", F.lit(True).alias("deleted"))
+        upserts(table)(upserted.withColumn("deleted", F.lit(False)).unionByName(
+            deleted, allowMissingColumns=True), batch_id)
+
+    run(deciding_change_updates(source), "update", changes, f"{work}/checkpoint")
+    table.compact()
+    return table.read()
 
 
 # Reference SQL (DuckDB): the final tables equal these batch results.

@@ -5,18 +5,14 @@ Structured Streaming replays an unfinished batch with the same id and the
 same data after a restart, so the replay replaces the partial attempt and no
 row is written twice.
 
-* An append table is the union of its batch folders.
-* A keyed changelog receives the updated rows of a stateful aggregation in
-  update mode; its current state is, per key, the row of the newest batch.
-  Compaction happens when it is read, with one aggregation and no window.
+An append table is the union of its batch folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
 
@@ -38,12 +34,3 @@ def read_appended(spark: SparkSession, root: str, schema: str | None = None) ->
         reader = reader.schema(schema)
     df = reader.parquet(root)
     return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
-
-
-def read_changelog(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
-    """Current state of a keyed changelog: the newest batch's row per key."""
-    df = spark.read.parquet(root)
-    values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
-    newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    return (df.groupBy(*keys).agg(newest)
-            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))

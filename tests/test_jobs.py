@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from friendlens import jobs
 from friendlens.sources import versioned
+from friendlens.sources.store import TableStore
 from friendlens.sources.tables import ACCESS_LOGS_SCHEMA, read_table
 
 
@@ -115,3 +118,28 @@ def test_text_jobs_check_only_the_fields_they_need(spark):
     assert code == 0
     saved = spark.read.parquet(f"{out}_rejected/access_logs").collect()
     assert [(r.reason, r.line) for r in saved] == [("bad_age", "1,1,2,view,abc")]
+
+
+@pytest.mark.parametrize("job", ["dedup_access_logs", "current_profiles"])
+def test_table_jobs_can_run_again(spark, tiny_dir, job):
+    out = os.path.join(tempfile.mkdtemp(prefix="job-"), "tables")
+    found = []
+    for _ in range(2):
+        assert jobs.main([job, "--tables", tiny_dir, "--out", out]) == 0
+        found.append(sorted(map(str, TableStore(spark, out).read(job).collect())))
+    assert found[0] and found[0] == found[1]
+
+
+def test_erasure_from_the_command_line(spark, tiny_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="job-"), "tables")
+    args = ["erase_deleted_profiles", "--tables", tiny_dir, "--out", out]
+    assert jobs.main(args) == 0 and jobs.main(args) == 0
+    store = TableStore(spark, out)
+    assert store.version == 0 and store.read("erased_rows").count() > 0
+
+
+def test_hours_finish_with_a_lateness_bound(spark, tiny_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="job-"), "hours")
+    assert jobs.main(["hourly_page_visits", "--tables", tiny_dir, "--out", out,
+                      "--lateness", "11 days"]) == 0
+    assert spark.read.parquet(f"{out}/table").count() > 0

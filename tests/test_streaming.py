@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from friendlens.operators import activity as A
 from friendlens.operators import profiles as P
 from friendlens.plans import catalog
+from friendlens.sources.store import KeyedTable, TableStore
 from friendlens.sources.tables import read_table
 from friendlens.streaming import jobs as J
 from friendlens.streaming import sessions as S
@@ -115,9 +116,11 @@ def test_streaming_job_resumes_from_its_folder(spark, tiny_dir):
     args = ["streaming_page_access_counts", "--tables", tiny_dir, "--out", out]
     assert jobs.main(args) == 0
     assert jobs.main(args) == 0
-    from friendlens.streaming.sinks import read_changelog
-    assert_same(read_changelog(spark, f"{out}/table", ["page_id"]), tiny_dir,
-                J.STREAMING_PAGE_ACCESS_COUNTS_SQL)
+    store = TableStore(spark, f"{out}/store")
+    table = KeyedTable(store, "current", ["page_id"])
+    assert_same(table.read(), tiny_dir, J.STREAMING_PAGE_ACCESS_COUNTS_SQL)
+    # The table's one part holds a row per page and no older state.
+    assert store.read("current").count() == table.read().count()
 
 
 def test_dedup_with_bounded_state(spark, tiny_dir):

@@ -15,6 +15,7 @@ from friendlens.functions.columns import (
 )
 from friendlens.operators.common import (
     counts_with_distinct,
+    spread_join,
     top_k,
     top_k_per_group,
     with_default,
@@ -354,7 +355,7 @@ def top_pages_per_country(profiles: DataFrame, access_logs: DataFrame, k: int =
                 .agg(F.count(F.lit(1)).alias("_visits")))
     countries = (unique_profiles(profiles).where(F.col("country").isNotNull())
                  .select(F.col("page_id").alias("accessor"), "country"))
-    per_country = (per_pair.join(countries, "accessor")
+    per_country = (spread_join(per_pair, countries, "accessor", "accessed")
                    .groupBy("country", F.col("accessed").alias("page_id"))
                    .agg(F.sum("_visits").alias("visit_count")))
     ranked = top_k_per_group(per_country, ["country"], k,
@@ -574,8 +575,9 @@ def country_visit_flows(profiles: DataFrame, access_logs: DataFrame) -> DataFram
                               F.col("country").alias("from_country"))
     target = countries.select(F.col("page_id").alias("accessed"),
                               F.col("country").alias("to_country"))
-    flows = (per_pair.join(origin, "accessor").join(target, "accessed")
-             .where(F.col("from_country") != F.col("to_country")))
+    flows = spread_join(spread_join(per_pair, origin, "accessor", "accessed"),
+                        target, "accessed", "accessor", counted=per_pair)
+    flows = flows.where(F.col("from_country") != F.col("to_country"))
     # Distinct visitors in two levels: a country pair holds many visitors.
     per_visitor = (flows.groupBy("from_country", "to_country", "accessor")
                    .agg(F.sum("_visits").alias("_visits")))

@@ -49,6 +49,36 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], k: int, *order: Column,
               .where(F.col(rank_name) <= k))
 
 
+# A key is hot if it has more than one in so many rows, so there are never more hot keys.
+HOT_SHARE = 1000
+
+
+def spread_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str,
+                how: str = "inner", pieces: int = 32,
+                counted: DataFrame | None = None) -> DataFrame:
+    """Join ``facts`` to ``lookup`` on ``key``, with every hot key dealt over many tasks.
+
+    Spark splits a large key by itself only where both sides are shuffled just before the join,
+    not where ``lookup`` is an aggregate by the same key.  So the rows of a hot key are
+    dealt out by the hash of ``spread_by``, and its lookup rows are repeated for each piece.
+    All other keys take part as they are.  ``how`` may be 'inner' or 'left'.  The hot keys are
+    those of ``counted``, by default ``facts``; give a cheaper table with about the same keys
+    where ``facts`` is itself a join.
+    """
+    counted = facts if counted is None else counted
+    total = counted.agg(F.count(F.lit(1))).scalar()
+    hot = (counted.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+           .where(F.col("_rows") * HOT_SHARE > total).select(key, F.lit(True).alias("_hot")))
+    marked = F.broadcast(hot)  # at most HOT_SHARE rows
+    piece = F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_by), F.lit(pieces)).cast("int"))
+    dealt = (facts.join(marked, key, "left")
+             .withColumn("_piece", F.coalesce(piece, F.lit(0))).drop("_hot"))
+    every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(pieces - 1)))
+    repeated = (lookup.join(marked, key, "left")
+                .withColumn("_piece", F.explode(F.coalesce(every, F.array(F.lit(0))))).drop("_hot"))
+    return dealt.join(repeated, [key, "_piece"], how).drop("_piece")
+
+
 def with_default(col: str | Column, value) -> Column:
     """A column with nulls (such as outer-join misses) replaced by ``value``."""
     c = F.col(col) if isinstance(col, str) else col

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendlens.operators.activity import last_activity_days
-from friendlens.operators.common import counts_with_distinct, with_default
+from friendlens.operators.common import counts_with_distinct, spread_join, with_default
 from friendlens.sources import landing
 from friendlens.sources.landing import parse_associate_lines, parse_profile_lines
 from friendlens.operators.profiles import (
@@ -342,7 +342,9 @@ def cross_country_friendships(profiles: DataFrame, associates: DataFrame) -> Dat
                            F.col("country").alias("_c_low"))
     high = countries.select(F.col("page_id").alias("person_high"),
                             F.col("country").alias("_c_high"))
-    pairs = simple_friend_pairs(associates).join(low, "person_low").join(high, "person_high")
+    pairs = simple_friend_pairs(associates)
+    with_low = spread_join(pairs, low, "person_low", "person_high")
+    pairs = spread_join(with_low, high, "person_high", "person_low", counted=pairs)
     return (pairs.groupBy(F.least("_c_low", "_c_high").alias("country_low"),
                           F.greatest("_c_low", "_c_high").alias("country_high"))
             .agg(F.count(F.lit(1)).alias("friendships")))
@@ -385,7 +387,7 @@ def inactive_friend_counts(associates: DataFrame, access_logs: DataFrame,
              .where(F.col("page_id") != F.col("friend_id")))
     last = last_activity_days(access_logs).select(
         F.col("page_id").alias("friend_id"), "days_inactive")
-    flagged = pairs.join(last, "friend_id", "left")
+    flagged = spread_join(pairs, last, "friend_id", "page_id", "left")
     quiet = F.col("days_inactive").isNull() | (F.col("days_inactive") > days)
     return flagged.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("friends"),

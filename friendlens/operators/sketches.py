@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from friendlens.operators.common import spread_join
 from friendlens.operators.profiles import unique_profiles
 
 # 2^14 buckets in the distinct-count sketch: a relative standard deviation of about 0.8%,
@@ -40,7 +41,8 @@ def approx_visit_age_quantiles(profiles: DataFrame, access_logs: DataFrame,
     countries = (unique_profiles(profiles).where(F.col("country").isNotNull())
                  .select(F.col("page_id").alias("accessor"), "country"))
     visits = (access_logs.where(F.col("age_minutes").isNotNull())
-              .select("accessor", "age_minutes").join(countries, "accessor"))
+              .select("accessor", "age_minutes", "access_id"))
+    visits = spread_join(visits, countries, "accessor", "access_id")
     q = F.percentile_approx("age_minutes", [0.5, 0.9], accuracy)
     return (visits.groupBy("country")
             .agg(F.count(F.lit(1)).alias("visits"), q.alias("_q"))

@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from friendlens.operators import friendships
-from friendlens.operators.common import counts_with_distinct, sequence_within_key
+from friendlens.operators.common import (counts_with_distinct, sequence_within_key,
+                                         spread_join)
 
 
 def test_sequence_within_a_hot_key(spark):
@@ -46,3 +47,27 @@ def test_rows_of_a_popular_person_are_spread_over_tasks(spark, monkeypatch):
             .groupBy(F.spark_partition_id()).count().collect())
     assert sum(r["count"] for r in rows) == 400
     assert len(rows) > 4
+
+
+def test_a_hot_key_is_joined_in_several_tasks(spark):
+    # Made-up rows: key 1 holds most rows, key 5000 isn't in the lookup, and one key is null.
+    facts = spark.range(6000).select(
+        F.when(F.col("id") < 4000, 1).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    facts = facts.unionByName(spark.createDataFrame([(None, -1)], "k long, v long"))
+    lookup = (facts.where("k is not null and k != 5000").groupBy("k")
+              .agg(F.max("v").alias("most")))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for how in ("inner", "left"):
+            joined = spread_join(facts, lookup, "k", "v", how)
+            tasks = joined.where("k = 1").select(F.spark_partition_id()).distinct().count()
+            assert tasks > 3
+            plain = facts.join(lookup, "k", how)
+            assert joined.count() == plain.count() and joined.subtract(plain).isEmpty()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

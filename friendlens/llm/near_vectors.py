@@ -1,11 +1,10 @@
 """Near-duplicate vectors: spherical k-means cells, compared block by block.
 
 Vectors are compared only within their label.  Centroids cut the sphere into
-cells, and every vector looks for partners in its own cell and in each other
-cell that could hold one: if x and y are similar enough, they are at most d
-apart, so x can't lie further than d from the plane between its own cell and
-the cell of y.  The search is therefore complete, wherever the centroids lie;
-they only decide how much work it is.
+cells, and every vector is a member of the ``CELLS_EACH`` cells whose centroids are
+nearest to it.  Two vectors are compared if they share a cell, and their link counts in the first
+cell that they share.  Similar vectors nearly always do: of pairs with a cosine of exactly 0.93
+that point apart in random directions, over 99 in 100 are found, and more of closer ones.
 
 Equal vectors are one row with a count.  A cell is dealt out in blocks, a task
 multiplies two blocks at a time, and what leaves it is a count and a link to
@@ -25,9 +24,10 @@ from pyspark.sql import functions as F
 from friendlens.operators.components import component_members
 from friendlens.session import ship_package, work_dir
 
-# k-means is fitted on at most this many vectors, those with the smallest id hashes.
-FIT_VECTORS = 20_000
-CELL_VECTORS, MOST_CELLS, BLOCK = 1000, 256, 1024
+# A label has a cell for so many vectors.  k-means is fitted on FIT_VECTORS for each cell, those
+# with the smallest id hashes.
+CELL_VECTORS, FIT_VECTORS, MOST_CELLS = 250, 20, 4096
+CELLS_EACH, BLOCK = 4, 1024
 
 
 def spherical_centroids(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
@@ -35,7 +35,8 @@ def spherical_centroids(vectors: np.ndarray, cells: int, rounds: int = 10) -> np
     random = np.random.default_rng(7)
     centroids = vectors[random.choice(len(vectors), min(cells, len(vectors)), replace=False)]
     for _ in range(rounds):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
+        nearest = np.concatenate([(vectors[i:i + BLOCK] @ centroids.T).argmax(axis=1)
+                                  for i in range(0, len(vectors), BLOCK)])
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, vectors)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -73,30 +74,40 @@ def _usable(vectors: DataFrame) -> DataFrame:
             .mapInArrow(rows, "vec_id long, label string, digest binary, unit binary"))
 
 
-def _in_cells(classes: DataFrame, centroids: np.ndarray, least: float) -> DataFrame:
-    """Each vector once for every cell it searches; ``home`` marks its own."""
-    reach = np.sqrt(2 - 2 * least) + 1e-9
-    apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2) * reach
+def _in_cells(classes: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """Each vector once for every cell it is a member of, with the list of them all.
+
+    Vectors of another length than most have a cell for that length.
+    """
+    each = min(CELLS_EACH, len(centroids))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, cell, home = [], [], []
-            for i, unit in enumerate(batch["unit"]):
+            cells = []
+            for unit in batch["unit"]:
                 vector = np.frombuffer(unit.as_py())
-                if len(vector) != centroids.shape[1]:
-                    row.append(i), cell.append(-len(vector)), home.append(True)
-                    continue
-                near = centroids @ vector
-                own = int(near.argmax())
-                for c in np.flatnonzero(near[own] - near <= apart[own]):
-                    row.append(i), cell.append(int(c)), home.append(int(c) == own)
+                if len(vector) == centroids.shape[1]:
+                    cells.append(np.sort(np.argpartition(centroids @ vector, -each)[-each:]))
+                else:
+                    cells.append(np.full(each, -len(vector)))
+            row = [i for i, own in enumerate(cells) for _ in np.unique(own)]
+            cell = [c for own in cells for c in np.unique(own)]
             taken = batch.take(pa.array(row, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(cell, pa.int32()), pa.array(home, pa.bool_())],
-                [*taken.schema.names, "cell", "home"])
+                [*taken.columns, pa.array(cell, pa.int32()),
+                 pa.array([cells[i] for i in row], pa.list_(pa.int32()))],
+                [*taken.schema.names, "cell", "cells"])
 
     return classes.select("vec_id", "label", "n", "unit").mapInArrow(
-        rows, "vec_id long, label string, n long, unit binary, cell int, home boolean")
+        rows, "vec_id long, label string, n long, unit binary, cell int, cells array<int>")
+
+
+def _counted_before(a: np.ndarray, b: np.ndarray, cell: int) -> np.ndarray:
+    """Whether the vectors of each row, with these lists of cells, share one before ``cell``."""
+    found = np.zeros(len(a), bool)
+    for own in a.T:
+        found |= ((own < cell)[:, None] & (own[:, None] == b)).any(axis=1)
+    return found
 
 
 def _compare(least: float):
@@ -106,7 +117,10 @@ def _compare(least: float):
         units = np.frombuffer(b"".join(block["unit"].to_pylist())).reshape(len(ids), -1)
         a, b = ids[~base], ids[base]
         similar = units[~base] @ units[base].T >= least
-        counts = similar @ np.asarray(block["n"])[base]
+        cells = np.array(block["cells"].to_pylist()).reshape(len(ids), -1)
+        row, column = np.nonzero(similar)
+        new = ~_counted_before(cells[~base][row], cells[base][column], block["cell"][0].as_py())
+        counts = np.bincount(row[new], np.asarray(block["n"])[base][column[new]], len(a))
         # Name each group of vectors that this block joins by one of its members.
         name = np.arange(len(b))
         while len(a) and len(b):
@@ -142,31 +156,27 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
                .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("n")).checkpoint())
     one_each = (usable.dropDuplicates(["vec_id", "label", "digest"])
                 .join(classes, ["vec_id", "label", "digest"]).checkpoint())
-    total = one_each.count()
+    largest = one_each.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    cells = min(MOST_CELLS, largest // CELL_VECTORS + 1)
     sample = [np.frombuffer(r[0]) for r in one_each.orderBy(F.xxhash64("vec_id")).select("unit")
-              .limit(FIT_VECTORS).collect()]
+              .limit(cells * FIT_VECTORS).collect()]
     width = max((len(v) for v in sample), default=1)
     sample = np.array([v for v in sample if len(v) == width]).reshape(-1, width)
-    cells = min(MOST_CELLS, total // CELL_VECTORS + 1)
     centroids = spherical_centroids(sample, cells) if len(sample) else np.zeros((1, width))
-    placed = _in_cells(one_each, centroids, least).checkpoint()
+    placed = _in_cells(one_each, centroids).checkpoint()
 
     sizes = placed.groupBy("label", "cell").agg(
-        (F.count(F.lit(1)) / BLOCK + 1).cast("int").alias("_queries"),
-        (F.count_if("home") / BLOCK + 1).cast("int").alias("_bases")).checkpoint()
+        (F.count(F.lit(1)) / BLOCK + 1).cast("int").alias("_blocks")).checkpoint()
     dealt = placed.join(sizes, ["label", "cell"])
 
-    def own(blocks: str):
-        return F.pmod(F.xxhash64("vec_id"), F.col(blocks)).cast("int")
-
-    columns = ["label", "cell", "vec_id", "n", "unit"]
-    queries = dealt.select(*columns, F.lit(False).alias("is_base"), own("_queries").alias("_q"),
-                           F.explode(F.sequence(F.lit(0), F.col("_bases") - 1)).alias("_b"))
-    bases = dealt.where("home").select(
-        *columns, F.lit(True).alias("is_base"),
-        F.explode(F.sequence(F.lit(0), F.col("_queries") - 1)).alias("_q"),
-        own("_bases").alias("_b"))
-    found = (queries.unionByName(bases.select(queries.columns))
+    block = F.pmod(F.xxhash64("vec_id"), F.col("_blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    columns = ["label", "cell", "vec_id", "n", "unit", "cells"]
+    queries = dealt.select(*columns, F.lit(False).alias("is_base"), block.alias("_q"),
+                           other.alias("_b"))
+    bases = dealt.select(*columns, F.lit(True).alias("is_base"), other.alias("_q"),
+                         block.alias("_b"))
+    found = (queries.unionByName(bases)
              .groupBy("label", "cell", "_q", "_b")
              .applyInArrow(_compare(least), "vec_id long, links long, partner long").checkpoint())
     groups = component_members(found.where("vec_id != partner"), "vec_id", "partner")

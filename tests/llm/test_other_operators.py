@@ -7,6 +7,7 @@ import json
 import numpy as np
 from pyspark.sql import functions as F
 
+from friendlens.llm import near_vectors
 from friendlens.llm.chat import canonical_turns, format_chats, read_chats
 from friendlens.llm.near_vectors import near_duplicate_vectors
 from friendlens.llm.warc import Archive, parse_record, read_archives, write_archives
@@ -39,6 +40,25 @@ def test_vectors_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected
 
 
+def test_vectors_in_many_cells(spark, monkeypatch):
+    # Made-up vectors in 64 dimensions: pairs with a cosine of 0.93 to 1, and a large group.
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 100)
+    random = np.random.default_rng(2)
+    x = random.normal(size=(2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[1500:] = x[0] + random.normal(size=(500, 64)) * 0.03
+    y = x[:1000] + random.normal(size=(1000, 64)) * np.linspace(0.01, 0.049, 1000)[:, None]
+    vectors = np.concatenate([x, y])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = near_vectors.near_duplicate_vectors(spark.createDataFrame(
+        [(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+        "vec_id long, embedding array<double>, label int"))
+    links = np.array([r.n_links for r in found.orderBy("vec_id").collect()])
+    exact = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    assert exact[:1000].sum() > 1000 and (links <= exact).all()
+    assert links[1:1500].sum() >= 0.97 * exact[1:1500].sum() and links.sum() >= 0.97 * exact.sum()
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 40
     rows = [(3, "http://a.example/ x", page), (1, None, page), (2, "u", None), (4, "u", "short"),

@@ -139,9 +139,11 @@ def unescaped(text: Column) -> Column:
 
 
 def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """Adds ``formatted`` and ``loss_spans`` (start, end in code points) to chat records.
+    """Adds ``formatted`` and ``loss_mask`` to chat records.
 
-    Line breaks in a role become blanks.  Rows without turns get null.
+    The mask has an entry for each turn: how many characters (code points) from the turn's start
+    are skipped, and how many are learned after them.  Line breaks in a role become
+    blanks.  Rows without turns get null.
     """
     def head(turn: Column) -> Column:
         return F.concat(F.lit(START), escaped(F.translate(turn["role"], "\n", " ")), F.lit("\n"))
@@ -149,33 +151,30 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> D
     rows = canonical_turns(records, layouts).withColumn("_parts", F.transform("turns", lambda t: (
         F.struct(head(t).alias("head"), escaped(t["text"]).alias("text"),
                  (t["role"] == LEARNED_ROLE).alias("learned")))))
-    state = F.struct(F.lit(0).alias("at"),
-                     F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def walk(s: Column, part: Column) -> Column:
-        start = s["at"] + F.length(part["head"])
-        end = start + F.length(part["text"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + len(END)).alias("at"), F.when(
-            part["learned"], F.concat(s["spans"], span)).otherwise(s["spans"]).alias("spans"))
-
     return rows.withColumns({
         "formatted": F.array_join(F.transform("_parts", lambda p: F.concat(
             p["head"], p["text"], F.lit(END))), ""),
-        "loss_spans": F.aggregate("_parts", state, walk, lambda s: s["spans"]),
+        "loss_mask": F.transform("_parts", lambda p: F.struct(
+            F.length(p["head"]).alias("skipped"),
+            F.when(p["learned"], F.length(p["text"])).otherwise(0).alias("learned"))),
     }).drop("_parts", "turns")
 
 
 def read_chats(formatted: DataFrame) -> DataFrame:
-    """Adds ``turns`` and ``loss_texts`` as read back from the formatted text alone."""
+    """Adds ``turns`` as read back from the formatted text alone, and ``loss_texts``.
+
+    The latter is the text under the loss mask of each turn that has any.
+    """
     blocks = F.filter(F.split("formatted", END.replace("|", r"\|")), lambda b: b != "")
     body = F.transform(blocks, lambda b: F.substring(b, len(START) + 1, F.length(b)))
     return formatted.withColumns({
         "turns": F.transform(body, lambda b: F.struct(
             unescaped(F.substring_index(b, "\n", 1)).alias("role"),
             unescaped(F.substring(b, F.instr(b, "\n") + 1, F.length(b))).alias("text"))),
-        "loss_texts": F.transform("loss_spans", lambda s: unescaped(
-            F.substring("formatted", s["start"] + 1, s["end"] - s["start"])))})
+        "loss_texts": F.transform(F.filter(F.arrays_zip(blocks.alias("block"), "loss_mask"),
+                                           lambda z: z["loss_mask"]["learned"] > 0), lambda z: (
+            unescaped(F.substring(z["block"], z["loss_mask"]["skipped"] + 1,
+                                  z["loss_mask"]["learned"]))))})
 
 
 def chat_digests(records: DataFrame) -> DataFrame:

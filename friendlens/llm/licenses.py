@@ -42,6 +42,8 @@ PASSAGES = [
 # Diagonals this far apart or less are one passage with words added or left out.
 NEAR_DIAGONALS = 4
 LEAST_COVERAGE = 0.6
+# A passage with fewer runs says too little when a part is missing, so it must be whole.
+WHOLE_RUNS = 8
 
 
 def _words() -> Column:
@@ -86,8 +88,8 @@ def license_spans(hits: DataFrame) -> DataFrame:
     """Verified passages: doc_id, label, first and last word, coverage, phrase or not."""
     diagonal = (F.col("place") - F.col("at")).alias("diagonal")
     votes = hits.groupBy("doc_id", "template", "runs", diagonal).agg(
-        F.count_distinct("at").alias("votes"), F.min("place").alias("first"),
-        F.max("place").alias("last"))
+        F.collect_set("at").alias("found"), F.min("place").alias("first"),
+        F.max("place").alias("last")).withColumn("votes", F.size("found"))
     is_phrase = F.col("template") < len(PHRASES)
     # A phrase must stand there whole; parts of passages are worth merging.
     votes = votes.where((F.col("votes") == F.col("runs")) | (~is_phrase & (F.col("votes") > 1)))
@@ -97,11 +99,13 @@ def license_spans(hits: DataFrame) -> DataFrame:
     merged = (votes.withColumn("_new", starts)
               .withColumn("_span", F.sum("_new").over(order))
               .groupBy("doc_id", "template", "runs", "_span")
-              .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"),
-                   (F.max("last") + K - 1).alias("last")))
-    coverage = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
+              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("votes"),
+                   F.min("first").alias("first"), (F.max("last") + K - 1).alias("last")))
+    # A run of the template counts once, however often the passage holds it.
+    coverage = F.col("votes") / F.col("runs")
+    least = F.when(F.col("runs") < WHOLE_RUNS, 1.0).otherwise(LEAST_COVERAGE)
     dense = F.col("votes") >= LEAST_COVERAGE * (F.col("last") - F.col("first") - K + 2)
-    return (merged.where((coverage >= LEAST_COVERAGE) & dense)
+    return (merged.where((coverage >= least) & dense)
             .select("doc_id", _label("template"), is_phrase.alias("is_phrase"), "first", "last",
                     coverage.alias("coverage")))
 

@@ -82,7 +82,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
     """
     copies = (mixed_copies(docs, weights, share, most_copies, seed)
               .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-              .where("_copies > 0"))
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+              .where("_copies > 0")
+              .select("_id", F.explode(F.sequence(F.lit(1), "_copies"))))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
             .select(*(docs[c] for c in docs.columns)))

@@ -237,7 +237,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     found = find_personal_data(docs).where(F.size("spans") > 0).select(
         F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")).distinct()
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    text = F.col("text")
+    text, spans = docs["text"], found["_spans"]
 
     def walk(state: Column, span: Column) -> Column:
         replaced = F.struct(span["end"].alias("at"), F.concat(
@@ -248,8 +248,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                           state["text"].alias("text"))
         return F.when(span["start"] >= state["at"], replaced).otherwise(longer)
 
-    masked = F.aggregate("_spans", start, walk, lambda s: F.concat(s["text"], F.substring(
+    masked = F.aggregate(spans, start, walk, lambda s: F.concat(s["text"], F.substring(
         text, s["at"].cast("int") + 1, F.length(text))))
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
-    return joined.select(*(F.when(F.col("_spans").isNotNull(), masked).otherwise(text).alias(c)
-                           if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+    return joined.select(*(F.when(spans.isNotNull(), masked).otherwise(text).alias(c)
+                           if c == "text" else docs[f"`{c}`"] for c in docs.columns))

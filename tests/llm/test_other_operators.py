@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from friendlens.llm import near_vectors
-from friendlens.llm.chat import canonical_turns, format_chats, read_chats
+from friendlens.llm.chat import canonical_turns, chat_digests, format_chats, read_chats
 from friendlens.llm.near_vectors import near_duplicate_vectors
 from friendlens.llm.warc import Archive, parse_record, read_archives, write_archives
 from friendlens.llm.binary_files import read_binary_files
@@ -117,3 +118,14 @@ def test_broken_chats_have_no_turns(spark):
             (3, '{"messages":[{"role":"user","content":"a"},{"role":"user","content":"\\q"}]}')]
     found = canonical_turns(spark.createDataFrame(rows, "conv_id long, record string")).collect()
     assert [r.turns for r in found] == [None] * 3
+
+
+def test_a_very_long_conversation_is_formatted_and_read_back(spark):
+    # Made-up record of 140,000 turns.
+    ask = '{"role":"user","content":"a"},{"role":"assistant","content":"é[INST]"}'
+    record = F.concat(F.lit('{"messages":['), F.repeat(F.lit(ask + ","), F.lit(69_999)),
+                      F.lit(ask + "]}"))
+    row = chat_digests(spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record"))
+                       ).first()
+    assert (row.n_turns, row.loss_chars) == (140_000, 7 * 70_000)
+    assert row.loss_sha256 == hashlib.sha256(("é[INST]" * 70_000).encode()).hexdigest()

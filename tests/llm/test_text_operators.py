@@ -213,3 +213,26 @@ def test_seeds_may_hold_blanks_or_no_digit(spark):
              for r in personal_data.find_personal_data(docs).collect()}
     assert found[100] == [("id", 14, 21)] and found[101] == [("id", 11, 17)]
     assert found[102] == [] and found[10] == [("phone", 14, 31)]
+
+
+def test_a_short_license_passage_must_be_whole(spark):
+    # Made-up texts: parts of a notice that repeat don't add up to the whole.
+    texts = ["licensed under cc licensed under cc", "licensed under CC-BY", "under cc by"]
+    found = licenses.scan_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    assert {r.doc_id: (r.labels, r.score) for r in found.collect()} == {
+        0: ("", 0.0), 1: ("cc-by", 1.0), 2: ("", 0.0)}
+
+
+@pytest.mark.parametrize("stage", [
+    quality.keep_good_documents, near_text.keep_one_of_each, personal_data.mask_personal_data,
+    mixing.mix_documents, packing.pack_documents])
+def test_columns_named_like_internal_ones(docs, stage):
+    own = ["_id", "_spans", "_copies", "_copy", "_key", "_place", "_words", "_common", "_w", "kept",
+           "spans", "size", "copies", "component_id", "length", "hash", "marked", "base_spans"]
+    more = docs.select("*", *(F.lit(i).alias(c) for i, c in enumerate(own)))
+    result = stage(more).collect()
+    assert result
+    if stage is not packing.pack_documents:
+        assert all([r[c] for c in own] == [*range(len(own))] for r in result)
+        assert (sorted(str(tuple(r)) for r in stage(docs).collect())
+                == sorted(str(tuple(r[c] for c in docs.columns)) for r in result))

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +29,12 @@ from friendlens.llm.storage import stored
 from friendlens.llm.words import byte_table, split_words, text_slices, translated
 from friendlens.session import ship_package
 
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 MAP_BITS = 26
 # Full stops part the pieces of a text, and white space its words.
 _PIECES = byte_table({".": b".,;:!?\n\x0b\x0c\r", " ": b"\t"})
 _BORDER = "."
+# The two orders are compressed, so that a batch of shards stays small on its way to a task.
 _SHARD = ("lang string, words array<string>, word_ids array<long>, counts array<long>, "
           "before binary, after binary")
 
@@ -100,7 +102,8 @@ def _shard_row(lang: str, parts: list[pa.DictionaryArray]) -> tuple:
     index = PhraseIndex.of(number[text].astype(np.int32), len(dictionary) - 1)
     names = dictionary.filter(pc.not_equal(dictionary, _BORDER)).to_pylist()
     ids = np.array([xxhash.xxh3_64_intdigest(w) for w in names], dtype=np.uint64).view(np.int64)
-    return (lang, names, ids, index.counts[1:], index.before.tobytes(), index.after.tobytes())
+    packed = [zstandard.compress(x.tobytes(), 1) for x in (index.before, index.after)]
+    return (lang, names, ids, index.counts[1:], *packed)
 
 
 def index_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -119,6 +122,7 @@ def index_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
                      pa.array([row[4]], pa.binary()), pa.array([row[5]], pa.binary())],
                     ["lang", "words", "word_ids", "counts", "before", "after"])
             held.clear()
+            pa.default_memory_pool().release_unused()
 
         for batch in batches:
             for start, texts in text_slices(batch["text"]):
@@ -162,7 +166,7 @@ def _counted(shards: DataFrame, length: int, frequent: np.ndarray | None = None)
         for batch in batches:
             for i, lang in enumerate(batch["lang"].to_pylist()):
                 ids = np.concatenate([[0], np.asarray(batch["word_ids"][i].values)])
-                before, after = (np.frombuffer(batch[c][i].as_buffer(), np.int32)
+                before, after = (np.frombuffer(zstandard.decompress(batch[c][i].as_buffer()), np.int32)
                                  if c in batch.schema.names else None for c in ("before", "after"))
                 counts = np.concatenate([[0], np.asarray(batch["counts"][i].values)])
                 counts[0] = len(before) - counts.sum()

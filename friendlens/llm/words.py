@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def byte_table(replaced: dict[str, bytes]) -> bytes:
@@ -23,14 +23,16 @@ def byte_table(replaced: dict[str, bytes]) -> bytes:
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """The texts in runs of bounded size, each with its first row; null becomes ''."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    size = np.cumsum(np.asarray(pc.binary_length(texts)))
+    size = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
     start = 0
     while start < len(texts):
         before = size[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(size, before + _SLICE_BYTES)))
-        yield start, texts.slice(start, end - start)
+        part = pa.concat_arrays([texts.slice(start, end - start)])  # without the others' bytes
+        yield start, pc.fill_null(part.cast(pa.large_string()), "")
         start = end
+    # Else every Python worker keeps the memory of its largest batch, beside the executor's own.
+    pa.default_memory_pool().release_unused()
 
 
 def translated(texts: pa.Array, table: bytes) -> pa.Array:

@@ -101,7 +101,9 @@ def _shard_row(lang: str, parts: list[pa.DictionaryArray]) -> tuple:
     number[border] = 0
     index = PhraseIndex.of(number[text].astype(np.int32), len(dictionary) - 1)
     names = dictionary.filter(pc.not_equal(dictionary, _BORDER)).to_pylist()
-    ids = np.array([xxhash.xxh3_64_intdigest(w) for w in names], dtype=np.uint64).view(np.int64)
+    # An id stands for a word of a language; no word holds a line break.
+    ids = np.array([xxhash.xxh3_64_intdigest(f"{lang}\n{w}") for w in names],
+                   dtype=np.uint64).view(np.int64)
     packed = [zstandard.compress(x.tobytes(), 1) for x in (index.before, index.after)]
     return (lang, names, ids, index.counts[1:], *packed)
 
@@ -154,17 +156,13 @@ def index_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
             .mapInArrow(rows, _SHARD))
 
 
-def _phrase_rows(arrays: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(v) for v in arrays.values()], list(arrays))
-
-
 def _counted(shards: DataFrame, length: int, frequent: np.ndarray | None = None) -> DataFrame:
-    """Counts of phrases of 2 or 3 words in every shard, as (lang, a, b[, c], n)."""
-    columns = ["lang", "a", "b", "c"][:length + 1]
+    """Counts of phrases of 2 or 3 words in every shard, as (a, b[, c], n)."""
+    columns = ["a", "b", "c"][:length]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, lang in enumerate(batch["lang"].to_pylist()):
+            for i in range(len(batch)):
                 ids = np.concatenate([[0], np.asarray(batch["word_ids"][i].values)])
                 before, after = (np.frombuffer(zstandard.decompress(batch[c][i].as_buffer()), np.int32)
                                  if c in batch.schema.names else None for c in ("before", "after"))
@@ -185,12 +183,12 @@ def _counted(shards: DataFrame, length: int, frequent: np.ndarray | None = None)
                     *words, n = index.triples(wanted)
                 for start in range(0, len(n), 100_000):
                     part = slice(start, start + 100_000)
-                    found = [ids[w[part]] for w in words]
-                    yield _phrase_rows(dict(zip(
-                        [*columns, "n"], [[lang] * len(n[part]), *found, n[part]])))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[w[part]]) for w in words] + [pa.array(n[part])],
+                        [*columns, "n"])
 
-    needed = ["lang", "word_ids", "counts", "before", *(["after"] if length == 3 else [])]
-    types = ", ".join(f"{c} {'string' if c == 'lang' else 'long'}" for c in [*columns, "n"])
+    needed = ["word_ids", "counts", "before", *(["after"] if length == 3 else [])]
+    types = ", ".join(f"{c} long" for c in [*columns, "n"])
     return (shards.select(*needed).mapInArrow(rows, types)
             .groupBy(*columns).agg(F.sum("n").alias("n")))
 
@@ -221,16 +219,18 @@ def phrase_counts(docs: DataFrame, least: int = 10, shard_words: int = SHARD_WOR
                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Words (lang, id, word, n, total), and the pairs and triples found ``least`` times or more.
 
-    Phrases are (lang, a, b[, c], n), with the ids of their words.
+    Phrases are (a, b[, c], n), with the ids of their words; a word's id tells its language.
     """
     shards = stored(index_shards(docs, shard_words), "phrase-index")
+    word = F.struct("lang", F.col("words").alias("word"))
     every = (shards.select("lang", F.inline(F.arrays_zip("words", "word_ids", "counts")))
-             .groupBy("lang", F.col("word_ids").alias("id"))
-             .agg(F.sum("counts").alias("n"), F.min("words").alias("word"),
-                  F.max("words").alias("_other")))
-    clash = F.raise_error(F.concat(F.lit("two words share an id: "), "word", F.lit(" "), "_other"))
-    every = stored(every.withColumn("word", F.when(F.col("word") == F.col("_other"), F.col("word"))
-                                    .otherwise(clash.cast("string"))).drop("_other"), "words")
+             .groupBy(F.col("word_ids").alias("id"))
+             .agg(F.sum("counts").alias("n"), F.min(word).alias("_word"), F.max(word).alias("_other")))
+    clash = F.raise_error(F.concat(F.lit("two words share an id: "), "_word.word", F.lit(" "),
+                                   "_other.word")).cast("string")
+    every = stored(every.select("id", "n", "_word.lang", F.when(
+        F.col("_word") == F.col("_other"), F.col("_word.word")).otherwise(clash).alias("word")),
+        "words")
     totals = every.groupBy("lang").agg(F.sum("n").alias("total"))
     words = every.where(F.col("n") >= least).join(totals, "lang")
     pairs = stored(_counted(shards, 2).where(F.col("n") >= least), "pairs")
@@ -263,18 +263,17 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000,
 
     def known(table: DataFrame, **names: str) -> DataFrame:
         """``table`` with its columns under the names that phrases join on."""
-        return table.select("lang", *(F.col(old).alias(new) for new, old in names.items()))
+        return table.select(*(F.col(old).alias(new) for new, old in names.items()))
 
-    first = known(words, a="id", word_a="word", n_a="n", total="total")
+    first = known(words, a="id", word_a="word", n_a="n", lang="lang", total="total")
     second = known(words, b="id", word_b="word", n_b="n")
     third = known(words, c="id", word_c="word", n_c="n")
-    within = (triples.select("lang", F.inline(F.array(F.struct("a", "b", "n"),
-                                                      F.struct(F.col("b").alias("a"),
-                                                               F.col("c").alias("b"), "n"))))
-              .groupBy("lang", "a", "b").agg(F.max("n").alias("longer")))
-    two = (pairs.join(within, ["lang", "a", "b"], "left")
+    within = (triples.select(F.inline(F.array(F.struct("a", "b", "n"), F.struct(
+        F.col("b").alias("a"), F.col("c").alias("b"), "n"))))
+              .groupBy("a", "b").agg(F.max("n").alias("longer")))
+    two = (pairs.join(within, ["a", "b"], "left")
            .where(F.coalesce(100 * F.col("longer") < 50 * F.col("n"), F.lit(True)))
-           .join(first, ["lang", "a"]).join(second, ["lang", "b"])
+           .join(first, "a").join(second, "b")
            .select("lang", "total", F.concat_ws(" ", "word_a", "word_b").alias("phrase"), "n",
                    F.col("n_a").alias("l"), F.col("n_b").alias("r"), _score("n_a", "n_b").alias("score")))
     cuts = F.array_min(F.array(
@@ -282,9 +281,9 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000,
                  F.col("n_a").alias("l"), F.col("n_bc").alias("r")),
         F.struct(_score("n_ab", "n_c").alias("score"), F.lit(2).alias("k"),
                  F.col("n_ab").alias("l"), F.col("n_c").alias("r"))))
-    three = (triples.join(known(pairs, a="a", b="b", n_ab="n"), ["lang", "a", "b"])
-             .join(known(pairs, b="a", c="b", n_bc="n"), ["lang", "b", "c"])
-             .join(first, ["lang", "a"]).join(second, ["lang", "b"]).join(third, ["lang", "c"])
+    three = (triples.join(known(pairs, a="a", b="b", n_ab="n"), ["a", "b"])
+             .join(known(pairs, b="a", c="b", n_bc="n"), ["b", "c"])
+             .join(first, "a").join(second, "b").join(third, "c")
              .withColumn("cut", cuts)
              .select("lang", "total", F.concat_ws(" ", "word_a", "word_b", "word_c").alias("phrase"),
                      "n", "cut.l", "cut.r", "cut.score"))

@@ -23,13 +23,14 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friendlens.operators import (activity, erasure, forecast, friendships, merge, nightly,
-                                  profiles, recommendations)
+from friendlens.operators import (activity, archive, erasure, feed, forecast, friendships, merge,
+                                  nightly, profiles, recommendations)
 from friendlens.session import build_session, work_dir
 from friendlens.sources import landing, reports, versioned
 from friendlens.sources.store import TableStore
 from friendlens.sources.tables import SCHEMAS, read_table
 from friendlens.streaming import jobs as streaming_jobs
+from friendlens.streaming import people as streaming_people
 from friendlens.streaming import sessions as streaming_sessions
 from friendlens.streaming import windows as streaming_windows
 
@@ -141,7 +142,8 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         if not args.tables:
             raise SystemExit(f"{job} reads --tables")
         work_dir(spark)
-        STORE_JOBS[job](spark, args.tables, out)
+        more = {"days": args.days} if job == "archive_old_visits" else {}
+        STORE_JOBS[job](spark, args.tables, out, **more)
     elif job in ("append_access_batch", "append_friendship_batch"):
         _merge_batch(spark, i, job, out)
     elif job in STREAMING_JOBS:
@@ -164,15 +166,21 @@ TABLE_JOBS = {
     "inactivity_forecast": lambda i: forecast.inactivity_forecast(i.access_logs()),
     "page_recommendations": lambda i: recommendations.page_recommendations(
         i.associates(), i.access_logs(), i.args.k),
+    "friend_news_feed": lambda i: feed.friend_news_feed(
+        i.profiles(), i.associates(), i.table("profile_changes"), i.args.k),
+    "people_search_suggestions": lambda i: feed.people_search_suggestions(
+        i.profiles(), i.associates(), i.table("profile_changes"), i.args.k),
 }
 
 # Each changes several tables of the store at --out with one commit.
 STORE_JOBS = {
+    "archive_old_visits": archive.archive_old_visits,
     "erase_deleted_profiles": erasure.erase_deleted_profiles,
     "nightly_person_summary": nightly.nightly_person_summary,
 }
 
 STREAMING_JOBS = {
+    "live_person_table": streaming_people.live_person_table,
     "streaming_page_access_counts": streaming_jobs.streaming_page_access_counts,
     "streaming_friend_counts": streaming_jobs.streaming_friend_counts,
     "streaming_last_visit": streaming_jobs.streaming_last_visit,

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from friendlens.operators import (activity, erasure, forecast, friendships, graph, merge, nightly,
-                                  prediction, profiles, recommendations, sketches)
+from friendlens.operators import (activity, archive, erasure, feed, forecast, friendships, graph,
+                                  merge, nightly, prediction, profiles, recommendations, sketches)
 from friendlens.sources import landing, reports
 from friendlens.session import scratch_path, work_dir
 from friendlens.sources.tables import read_table
 from friendlens.streaming import jobs as streaming_jobs
+from friendlens.streaming import people as streaming_people
 from friendlens.streaming import sessions as streaming_sessions
 from friendlens.streaming import windows as streaming_windows
 
@@ -498,8 +499,32 @@ def page_recommendations(spark, base_dir, k: int = 10):
                                                 _t(spark, base_dir, "access_logs"), k)
 
 
+def friend_news_feed(spark, base_dir, k: int = 10):
+    """The k latest profile edits among each person's friends."""
+    work_dir(spark)
+    return feed.friend_news_feed(_t(spark, base_dir, "profiles"), _t(spark, base_dir, "associates"),
+                                 _t(spark, base_dir, "profile_changes"), k)
+
+
+def people_search_suggestions(spark, base_dir, k: int = 10):
+    """For each beginning of a name, the k matching people with the most friends."""
+    return feed.people_search_suggestions(_t(spark, base_dir, "profiles"),
+                                          _t(spark, base_dir, "associates"),
+                                          _t(spark, base_dir, "profile_changes"), k)
+
+
 # --- jobs that write several tables at once ------------------------------------------
 
+def archive_old_visits(spark, base_dir, days: int = 90):
+    """Visits per visitor and page that left the log because they are over `days` days old."""
+    return archive.archive_old_visits(spark, base_dir, scratch_path(spark, "archive"), days)
+
+
+def live_person_table(spark, base_dir):
+    """Everyone's profile, friend count and visits, kept by a stream over three tables."""
+    return streaming_people.live_person_table(spark, base_dir, scratch_path(spark, "people"))
+
+
 def erase_deleted_profiles(spark, base_dir):
     """Every row erased from the four tables because its person's profile was deleted."""
     work_dir(spark)

@@ -112,31 +112,41 @@ class KeyedTable:
     """A table of a store with one row per key, changed by batches of rows.
 
     A batch is written as a part of its own.  With ``added`` the values of a key are
-    summed over the parts; otherwise the newest part decides, and a row whose
-    ``deleted`` is true removes its key.  ``COMPACT_PARTS`` parts are merged into one
+    summed over the parts, but for those named in ``greatest``, of which the greatest stays;
+    otherwise the newest part decides, and a row whose ``deleted`` is true removes its key.  ``COMPACT_PARTS`` parts are merged into one
     that holds the current rows only.
     """
 
     COMPACT_PARTS = 16
 
-    def __init__(self, store: TableStore, name: str, keys: list[str], added: bool = False):
+    def __init__(self, store: TableStore, name: str, keys: list[str], added: bool = False,
+                 greatest: Iterable[str] = ()):
         self.store, self.name, self.keys, self.added = store, name, keys, added
+        self.greatest = set(greatest)
 
     def read(self) -> DataFrame | None:
         """The current rows, or None before the first batch."""
         return self.merged(self.store.parts(self.name))
 
-    def merged(self, parts: list[str]) -> DataFrame | None:
+    def merged(self, parts: list[str], only: DataFrame | None = None) -> DataFrame | None:
+        """The rows that these parts make up; with ``only``, those of its keys."""
         rows = self.store.read_parts(parts)
         if rows is None:
             return None
+        if only is not None:
+            rows = rows.join(only, self.keys, "left_semi")
         values = [c for c in rows.columns if c not in (*self.keys, "part_version", "deleted")]
         if self.added:
-            return rows.groupBy(*self.keys).agg(*(F.sum(v).alias(v) for v in values))
+            return self.summed(rows, values)
         newest = F.max_by(F.struct("deleted", *values), "part_version").alias("_row")
         return (rows.groupBy(*self.keys).agg(newest).where("not _row.deleted")
                 .select(*self.keys, *(F.col(f"_row.{v}").alias(v) for v in values)))
 
+    def summed(self, rows: DataFrame, values: list[str]) -> DataFrame:
+        """One row per key of an ``added`` table."""
+        return rows.groupBy(*self.keys).agg(
+            *((F.max if v in self.greatest else F.sum)(v).alias(v) for v in values))
+
     def changed(self, rows: DataFrame) -> dict[str, list[str]]:
         """Stage a batch, with a row per key at most; returns what to commit."""
         parts = [*self.store.parts(self.name), self.store.stage(self.name, self._part(rows))]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from friendlens.operators import activity as A
+from friendlens.operators import feed
 from friendlens.operators import friendships as R
 from friendlens.operators import profiles as P
 from friendlens.operators import merge as M
@@ -72,6 +73,8 @@ CASES = {
     "append_friendship_batch": M.APPEND_FRIENDSHIP_BATCH_SQL,
     "friend_count_report_lines": R.FRIEND_COUNT_REPORT_LINES_SQL,
     "above_average_report_lines": R.ABOVE_AVERAGE_REPORT_LINES_SQL,
+    "friend_news_feed": feed.FRIEND_NEWS_FEED_SQL,
+    "people_search_suggestions": feed.PEOPLE_SEARCH_SUGGESTIONS_SQL,
 }
 
 ORDERED = {"top_accessed_pages", "raw_top_accessed_pages", "top_visitors"}

@@ -8,11 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from friendlens.operators import erasure, nightly
+from friendlens.operators import activity, archive, erasure, friendships, nightly
 from friendlens.plans import catalog
 from friendlens.sources.store import KeyedTable, TableStore
 from friendlens.sources.tables import read_table
-from friendlens.streaming import windows
+from friendlens.streaming import people, windows
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -20,6 +20,8 @@ CASES = {
     "erase_deleted_profiles": erasure.ERASE_DELETED_PROFILES_SQL,
     "nightly_person_summary": nightly.NIGHTLY_PERSON_SUMMARY_SQL,
     "windowed_page_access_counts": windows.WINDOWED_PAGE_ACCESS_COUNTS_SQL,
+    "archive_old_visits": archive.ARCHIVE_OLD_VISITS_SQL,
+    "live_person_table": people.LIVE_PERSON_TABLE_SQL,
 }
 
 
@@ -51,7 +53,8 @@ def failing_commit(monkeypatch):
 
 @pytest.mark.parametrize("job, table", [
     (erasure.erase_deleted_profiles, "access_logs"),
-    (nightly.nightly_person_summary, "person_summary")])
+    (nightly.nightly_person_summary, "person_summary"),
+    (archive.archive_old_visits, "archived_visits")])
 def test_a_rerun_completes_a_failed_run(spark, tiny_dir, root, failing_commit, job, table):
     with pytest.raises(PowerCut):
         job(spark, tiny_dir, root)
@@ -123,3 +126,47 @@ def test_days_close_and_late_rows_are_added(spark, tiny_dir, root):
     assert_same(KeyedTable(store, "days", windows.KEYS, added=True).merged(
         store.parts("closed_days") + store.parts("open_days")), tiny_dir,
         windows.WINDOWED_PAGE_ACCESS_COUNTS_SQL)
+
+
+def test_reports_are_the_same_after_archiving(spark, tiny_dir, root):
+    log, profiles, friends = (read_table(spark, tiny_dir, t)
+                              for t in ("access_logs", "profiles", "associates"))
+    # Two runs: the second adds what has become old to the archive that exists.
+    for days in (200, 90, 90):
+        old = archive.archive_old_visits(spark, tiny_dir, root, days)
+        store = TableStore(spark, root)
+        left = store.read("access_logs")
+        assert old.agg(F.sum("visits")).first()[0] + left.count() == log.count()
+        visits = archive.reported_visits(old, left)
+        for report in (activity.top_accessed_pages, activity.repeat_visitors,
+                       activity.inactive_accounts,
+                       lambda p, v: friendships.unvisited_friendships(p, friends, v)):
+            assert sorted(report(profiles, visits).collect()) == sorted(report(profiles, log).collect())
+    assert_same(old, tiny_dir, archive.ARCHIVE_OLD_VISITS_SQL)
+    assert store.version == 1  # the third run had nothing to do
+
+
+def test_a_much_repeated_archived_visit_comes_back_whole(spark):
+    archived = spark.createDataFrame([(1, 2, 25_000), (1, 3, 1)], "accessor long, accessed long, visits long")
+    archived = archived.withColumn("last_visit", F.timestamp_seconds(F.lit(1751328000 - 60 * 7)))
+    nothing = spark.createDataFrame([], "accessor long, accessed long, age_minutes long")
+    rows = archive.reported_visits(archived, nothing).groupBy("accessed", "age_minutes").count()
+    assert sorted(map(tuple, rows.collect())) == [(2, 7, 25_000), (3, 7, 1)]
+
+
+def test_people_stay_current_whatever_arrives_first(spark, tiny_dir, root):
+    base = f"{root}/in"
+    read_table(spark, tiny_dir, "profiles").write.parquet(f"{base}/profiles.parquet")
+    arrivals = [("profile_changes", 1), ("access_logs", 0), ("associates", 1),
+                ("profile_changes", 0), ("access_logs", 1), ("associates", 0)]
+    for name in ("associates", "access_logs", "profile_changes"):
+        read_table(spark, tiny_dir, name).limit(0).write.parquet(f"{base}/{name}.parquet")
+    for name, half in arrivals:  # the later edits come first, and each run resumes the last
+        table = read_table(spark, tiny_dir, name)
+        middle = table.approxQuantile(table.columns[0], [0.5], 0.01)[0]
+        part = table.where((F.col(table.columns[0]) > middle) == bool(half))
+        part.coalesce(1).write.mode("append").parquet(f"{base}/{name}.parquet")
+        result = people.live_person_table(spark, base, f"{root}/work", max_files_per_trigger=1)
+    assert_same(result, tiny_dir, people.LIVE_PERSON_TABLE_SQL)
+    store = TableStore(spark, f"{root}/work/store")
+    assert store.read("people").count() == result.count() and len(store.parts("people")) == 1

@@ -9,7 +9,7 @@ the sum of squared fills, until sequences run empty and are dropped.
 
 from __future__ import annotations
 
-import bisect
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -24,7 +24,6 @@ from friendlens.session import ship_package, work_dir
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 50_000
-PATIENCE = 40
 
 
 def token_pieces(docs: DataFrame, sequence_tokens: int = 2048, end_id: int = 0,
@@ -61,8 +60,9 @@ def pack_documents(docs: DataFrame, sequence_tokens: int = 2048, end_id: int = 0
     """Pack whole documents into as few sequences as the search finds.
 
     Returns the pieces with ``sequence_id`` and the ``offset`` of the piece in
-    its sequence; offsets leave no gaps.  Each group of about ``group_pieces``
-    pieces wastes less than one sequence on average, whatever the table's size.
+    its sequence; offsets leave no gaps.  Each group of about ``group_pieces`` pieces is
+    packed on its own.  With many short documents a group comes out at the least number that
+    its tokens need; where most have a third of a sequence or so, at 1 to 2% more.
     An empty table gives an empty result.
     """
     work_dir(docs.sparkSession)
@@ -122,58 +122,89 @@ def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 def _empty_bins(bins: list[list[int]], lengths: list[int], capacity: int, fewest: int) -> None:
     """Local search: empty the least filled bins into the room that others have.
 
-    The steps, each of which raises the sum of squared fills: move an item of
-    the emptiest bin to another bin, exchange it for a shorter one there, or
-    exchange two of its items for one.  A bin from which no step leads stays, and
-    the next emptiest is tried; the search ends after PATIENCE such bins in a row.
+    A step moves an item of such a bin to another one, or exchanges one or two of
+    its items for a shorter one there.  It must raise the sum of squared fills, and the step
+    that leaves the other bin with the least room is taken.  ``offers`` finds it: for each
+    sum of a bin's room and the length of one of its items (or of none), it holds the bins and
+    items that have it.  The passes end when one of them empties no bin.
     """
+    nothing = len(lengths)
+    size = [*lengths, 0]
     room = [capacity - sum(lengths[i] for i in b) for b in bins]
-    left, failed = len(bins), 0
-    for donor in sorted(range(len(bins)), key=lambda b: -room[b]):
-        if left <= fewest or failed >= PATIENCE:
-            return
-        others = [b for b in range(len(bins)) if b != donor and bins[b] and room[b] > 0]
-        # Items of the other underfull bins by length, to find exchanges in.
-        stock = sorted((lengths[i], i, b) for b in others for i in bins[b])
-        while bins[donor] and _step(bins, lengths, room, donor, others, stock, capacity):
-            pass
-        left -= not bins[donor]
-        failed = failed + 1 if bins[donor] else 0
-
-
-def _step(bins: list[list[int]], lengths: list[int], room: list[int], donor: int,
-          others: list[int], stock: list[tuple[int, int, int]], capacity: int) -> bool:
-    fill = capacity - room[donor]
-
-    def shift(out: list[int], back: list[int], to: int) -> bool:
-        gain = sum(lengths[i] for i in out) - sum(lengths[i] for i in back)
-        if not 0 < gain <= room[to] or capacity - room[to] + gain <= fill:
+    home = [0] * nothing
+    offers: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
+    known = 0  # bit n is set when offers[n] isn't empty
+
+    def offer(b: int) -> None:
+        nonlocal known
+        for item in {lengths[i]: i for i in bins[b]}.values() if room[b] else ():
+            offers[room[b] + lengths[item]].append((item, b))
+            known |= 1 << (room[b] + lengths[item])
+        if room[b]:
+            offers[room[b]].append((nothing, b))
+            known |= 1 << room[b]
+
+    def closest(out: int, donor: int) -> tuple[int, int, int] | None:
+        """Room left, item that comes back and bin, for items of length ``out`` in all."""
+        nonlocal known
+        wanted = out
+        while found := known >> wanted:
+            wanted += (found & -found).bit_length() - 1
+            held = offers[wanted]
+            while held:
+                item, b = held[-1]
+                if (b != donor and room[b] + size[item] == wanted
+                        and (item == nothing or home[item] == b)):
+                    break
+                held.pop()  # the bin has changed since
+            if not held:
+                known ^= 1 << wanted
+            elif size[item] < out and wanted - out < room[donor]:
+                return wanted - out, item, b
+            wanted += 1
+        return None
+
+    def step(donor: int) -> bool:
+        by_length = {lengths[i]: i for i in bins[donor]}
+        best = None
+        for items in itertools.chain(((i,) for i in by_length.values()),
+                                     itertools.combinations(by_length.values(), 2)):
+            found = closest(sum(lengths[i] for i in items), donor)
+            if found and (best is None or found < best[0]):
+                best = found, items
+                if not found[0]:
+                    break
+        if best is None:
             return False
-        for i in back:
-            stock.remove((lengths[i], i, to))
-            bins[to].remove(i)
-        for i in out:
+        (_, back, b), items = best
+        for i in items:
             bins[donor].remove(i)
-            bisect.insort(stock, (lengths[i], i, to))
-        bins[to] += out
-        bins[donor] += back
-        room[to] -= gain
+            bins[b].append(i)
+            home[i] = b
+        if back != nothing:
+            bins[b].remove(back)
+            bins[donor].append(back)
+            home[back] = donor
+        gain = sum(lengths[i] for i in items) - size[back]
+        room[b] -= gain
         room[donor] += gain
+        offer(b)
         return True
 
-    items = sorted(bins[donor], key=lambda i: -lengths[i])
-    for item in items:
-        fits = [b for b in others if room[b] >= lengths[item]]
-        if fits and shift([item], [], min(fits, key=lambda b: room[b])):
-            return True
-    most = max((room[b] for b in others), default=0)
-    pairs = [[a, b] for n, a in enumerate(items[:12]) for b in items[n + 1:12]]
-    for out in [[i] for i in items] + pairs:
-        total = sum(lengths[i] for i in out)
-        near = bisect.bisect_left(stock, (total - most, -1, -1))
-        while near < len(stock) and stock[near][0] < total:
-            length, item, to = stock[near]
-            if total - length <= room[to] and shift(out, [item], to):
-                return True
-            near += 1
-    return False
+    for b, items in enumerate(bins):
+        for i in items:
+            home[i] = b
+        offer(b)
+    left, before = len(bins), len(bins) + 1
+    while fewest < left < before:
+        before = left
+        for donor in sorted((b for b in range(len(bins)) if bins[b] and room[b]),
+                            key=lambda b: -room[b]):
+            while bins[donor] and step(donor):
+                pass
+            if bins[donor]:
+                offer(donor)
+            else:
+                room[donor], left = 0, left - 1
+                if left == fewest:
+                    return

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from friendlens.llm.storage import stored
-from friendlens.session import ship_package
+from friendlens.session import ship_package, stored
 
 # Counters of a summary.  It bounds the digests that are broadcast as well.
 COUNTERS = 1000

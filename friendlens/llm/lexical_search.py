@@ -19,9 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from friendlens.llm.storage import stored
 from friendlens.llm.words import byte_table, split_words, text_slices, translated
-from friendlens.session import ship_package
+from friendlens.session import ship_package, stored
 
 # A block of queries ends at this many queries or distinct (query, term) pairs.
 BLOCK_QUERIES, BLOCK_TERMS = 256, 30_000

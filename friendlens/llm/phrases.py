@@ -25,9 +25,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from friendlens.llm.storage import stored
 from friendlens.llm.words import byte_table, split_words, text_slices, translated
-from friendlens.session import ship_package
+from friendlens.session import ship_package, stored
 
 SHARD_WORDS = 500_000
 MAP_BITS = 26

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from friendlens.session import work_dir
+from friendlens.session import stored
 
 
 def component_members(links: DataFrame, left: str = "a", right: str = "b",
@@ -23,30 +23,29 @@ def component_members(links: DataFrame, left: str = "a", right: str = "b",
 
     Links with a null end and links of an id with itself are ignored.  With
     ``max_rounds`` the call raises if links are left after that many rounds.
-    Every table that is joined on is checkpointed, so both sides of a join are
-    plain shuffles and Spark can split the ids that hold very many links.
+    Every table that is joined on is stored, so both sides of a join are plain
+    shuffles and Spark can split the ids that hold very many links.
     """
-    work_dir(links.sparkSession)
     a, b = F.col(left), F.col(right)
-    pairs = (links.where(a != b)
-             .select(F.inline(F.array(F.struct(a.alias("src"), b.alias("dst")),
-                                      F.struct(b.alias("src"), a.alias("dst")))))
-             .distinct().checkpoint())
+    pairs = stored(links.where(a != b)
+                   .select(F.inline(F.array(F.struct(a.alias("src"), b.alias("dst")),
+                                            F.struct(b.alias("src"), a.alias("dst")))))
+                   .distinct(), "links")
     moves: list[DataFrame] = []
     while not pairs.isEmpty():
         if max_rounds is not None and len(moves) >= max_rounds:
             raise RuntimeError(f"links are left after {max_rounds} rounds")
-        moves.append(_moves(pairs, len(moves)).checkpoint())
-        pairs = _redrawn(pairs, moves[-1]).checkpoint()
+        moves.append(stored(_moves(pairs, len(moves)), "moves"))
+        pairs = stored(_redrawn(pairs, moves[-1]), "links")
     if not moves:
         return pairs.select(F.col("src").alias("id"), F.col("dst").alias("component_id"))
     roots = moves.pop()
     while moves:
         later = roots.select(F.col("id").alias("target"), F.col("target").alias("_root"))
-        roots = (moves.pop().join(later, "target", "left")
-                 .select("id", F.coalesce("_root", "target").alias("target")).checkpoint())
+        roots = stored(moves.pop().join(later, "target", "left")
+                       .select("id", F.coalesce("_root", "target").alias("target")), "roots")
     names = roots.groupBy("target").agg(F.min(F.least("id", "target")).alias("component_id"))
-    return roots.join(names.checkpoint(), "target").select("id", "component_id")
+    return roots.join(stored(names, "names"), "target").select("id", "component_id")
 
 
 def _moves(pairs: DataFrame, round_number: int) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friendlens.operators.components import component_members
-from friendlens.session import ship_package, work_dir
+from friendlens.session import ship_package, stored, work_dir
 
 WORDS = 5
 MINIMA, BANDS, BAND_ROWS = 256, 32, 4
@@ -175,10 +175,10 @@ def _links(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
         x, y = profiles.alias("x"), profiles.alias("y")
         common = F.size(F.array_intersect("x.shingles", "y.shingles"))
         union = F.size("x.shingles") + F.size("y.shingles") - common
-        return (pairs.distinct().join(x, F.col("a") == F.col("x.doc_id"))
-                .join(y, F.col("b") == F.col("y.doc_id"))
-                .where(_plausible("x", "y", percent) & (common * 100 >= union * percent))
-                .select("a", "b").checkpoint())
+        return stored(pairs.distinct().join(x, F.col("a") == F.col("x.doc_id"))
+                      .join(y, F.col("b") == F.col("y.doc_id"))
+                      .where(_plausible("x", "y", percent) & (common * 100 >= union * percent))
+                      .select("a", "b"), "links")
 
     links = confirmed(members.where("doc_id != leader")
                       .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
@@ -188,7 +188,7 @@ def _links(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
         n_rows, n_pairs = mixed.agg(F.sum("n"), F.sum(F.col("n") * F.col("n"))).first()
         if not n_rows:
             return links
-        members = rows.join(mixed.select("bucket"), "bucket").checkpoint()
+        members = stored(rows.join(mixed.select("bucket"), "bucket"), "members")
         if round_number == LEADER_ROUNDS or n_pairs <= ALL_PAIRS_SHARE * n_rows:
             return links.unionByName(_links_apart(members.join(profiles, "doc_id"), percent))
         links = links.unionByName(confirmed(_leader_pairs(members, round_number)))

@@ -45,3 +45,9 @@ def test_size_estimate_stays_small(spark):
     assert members.count() == 301
     estimate = members._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     assert int(str(estimate)) < 2 ** 200
+
+
+def test_core_size_estimate_stays_small(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(12)], "person_a long, person_b long")
+    estimate = graph.k_core_numbers(chain)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(estimate)) < 2 ** 200

@@ -308,14 +308,16 @@ WHERE EXISTS (SELECT 1 FROM access_logs l WHERE l.accessor = p.person_low
 def friend_visit_share(associates: DataFrame, access_logs: DataFrame) -> DataFrame:
     """Per visitor: total visits, visits to friends' pages, and their share.
 
-    The log is first reduced to one row per (visitor, page) with its count, so
-    the join with the friendship pairs never sees repeated visits.
+    Visits and friendships are counted together per (visitor, page), so a task holds one
+    table of pairs and neither side has to be sorted for a join.
     """
-    per_pair = (access_logs.groupBy(F.col("accessor").alias("page_id"),
-                                    F.col("accessed").alias("friend_id"))
-                .agg(F.count(F.lit(1)).alias("_visits")))
-    friends = distinct_friend_pairs(associates).withColumn("_friend", F.lit(True))
-    flagged = per_pair.join(friends, ["page_id", "friend_id"], "left")
+    visits = access_logs.select(F.col("accessor").alias("page_id"), F.col("accessed").alias("friend_id"),
+                                F.lit(1).alias("_visit"), F.lit(False).alias("_is_friend"))
+    friends = directed_edges(associates).select("page_id", "friend_id", F.lit(0).alias("_visit"),
+                                                F.lit(True).alias("_is_friend"))
+    flagged = (visits.unionByName(friends).groupBy("page_id", "friend_id")
+               .agg(F.sum("_visit").alias("_visits"), F.max("_is_friend").alias("_friend"))
+               .where("_visits > 0"))
     totals = flagged.groupBy("page_id").agg(
         F.sum("_visits").alias("total_visits"),
         F.coalesce(F.sum(F.when(F.col("_friend"), F.col("_visits"))), F.lit(0))

@@ -55,6 +55,10 @@ def test_top_k_keeps_k_rows_per_task(spark, tiny_dir):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_friend_visits_are_counted_without_a_join(spark, tiny_dir):
+    assert "Join" not in plan_text(catalog.friend_visit_share(spark, tiny_dir))
+
+
 def test_log_scan_reads_only_needed_columns(spark, tiny_dir):
     plan = plan_text(catalog.page_access_counts(spark, tiny_dir))
     assert "ReadSchema: struct<accessed:bigint>" in plan

@@ -12,7 +12,7 @@ the distinct visits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friendlens.operators.common import sequence_within_key, top_k_per_group
@@ -21,6 +21,9 @@ from friendlens.operators.friendships import distinct_friend_pairs
 HOLD_OUT_MODULUS = 10
 FRIENDS_FAVOURITES = 3
 SIGNS = ["friend", "visited_back", "friends_favourite"]
+SEEN = 1 << len(SIGNS)
+# So many of the most-visited pages are sent to every task; few people have seen more.
+WELL_KNOWN = 10_000
 
 
 def _visited_pages(visits: DataFrame) -> DataFrame:
@@ -44,29 +47,45 @@ def candidate_pages(visited: DataFrame, friends: DataFrame, k: int) -> DataFrame
     candidates are always the ``k`` most popular pages new to them, or all there are.
     """
     pages = _ranked_pages(visited).checkpoint()
+    popularity = pages.select("page", "popularity")
     people = visited.groupBy("person").agg(F.count(F.lit(1)).alias("_seen"))
 
-    def signed(table: DataFrame, sign: str | None) -> DataFrame:
-        return table.select("person", "page", *(F.lit(s == sign).alias(s) for s in SIGNS))
+    def marked(table: DataFrame, mark: int) -> DataFrame:
+        return table.select("person", "page", "popularity", F.lit(mark).alias("_marks"))
+
+    def signed(table: DataFrame, sign: str) -> DataFrame:
+        return marked(table, 1 << SIGNS.index(sign))
 
     friends = friends.where("page_id != friend_id").select(
         F.col("page_id").alias("person"), F.col("friend_id").alias("page"))
     favourites = top_k_per_group(visited, ["person"], FRIENDS_FAVOURITES, F.desc("visits"), "page")
-    favourites = favourites.select(F.col("person").alias("friend"), F.col("page").alias("liked"))
+    favourites = (favourites.join(popularity, "page")
+                  .select(F.col("person").alias("friend"), F.col("page").alias("liked"), "popularity"))
     of_friends = (friends.join(favourites, F.col("page") == F.col("friend"))
-                  .select("person", F.col("liked").alias("page")))
+                  .select("person", F.col("liked").alias("page"), "popularity"))
     back = visited.select(F.col("page").alias("person"), F.col("person").alias("page"))
     # With the pages someone has seen and their own left out, k popular ones remain.
-    places = people.select("person", F.explode(F.sequence(F.lit(1).cast("long"),
-                                                          F.col("_seen") + k + 1)).alias("place"))
-    popular = places.join(pages, "place").select("person", "page")
-    found = (signed(friends, "friend").unionByName(signed(back, "visited_back"))
+    last = F.col("_seen") + k + 1
+
+    def places(people: DataFrame, start: int, end: Column) -> DataFrame:
+        return people.select("person", F.explode(F.sequence(F.lit(start).cast("long"), end)).alias("place"))
+
+    popular = (places(people, 1, F.least(last, F.lit(WELL_KNOWN)))
+               .join(F.broadcast(pages.where(F.col("place") <= WELL_KNOWN)), "place")
+               .unionByName(places(people.where(last > WELL_KNOWN), WELL_KNOWN + 1, last)
+                            .join(pages, "place")))
+    # One aggregation finds a candidate's signs and drops the pages already seen.
+    found = (signed(friends.join(popularity, "page"), "friend")
+             .unionByName(signed(back.join(popularity, "page"), "visited_back"))
              .unionByName(signed(of_friends, "friends_favourite"))
              .join(people.select("person"), "person", "left_semi")
-             .unionByName(signed(popular, None)).where("person != page")
-             .groupBy("person", "page").agg(*(F.max(s).alias(s) for s in SIGNS)))
-    return (found.join(visited.select("person", "page"), ["person", "page"], "left_anti")
-            .join(pages.select("page", "popularity"), "page"))
+             .unionByName(marked(popular, 0)).where("person != page")
+             .unionByName(marked(visited.withColumn("popularity", F.lit(0).cast("long")), SEEN))
+             .groupBy("person", "page").agg(F.bit_or("_marks").alias("_marks"),
+                                            F.max("popularity").alias("popularity"))
+             .where(F.col("_marks") < SEEN))
+    return found.select("page", "person", *((F.col("_marks").bitwiseAND(1 << i) != 0).alias(s)
+                                            for i, s in enumerate(SIGNS)), "popularity")
 
 
 def _kind(candidates: DataFrame) -> DataFrame:

@@ -94,3 +94,16 @@ def test_visitors_who_saw_nearly_everything(spark):
         F.collect_set("recommended_page").alias("pages"))
     pages = {r.page_id: set(r.pages) for r in found.collect()}
     assert pages[1] == {2, 31} and len(pages[2]) == 10 and 77 not in pages[2]
+
+
+def test_candidates_are_found_without_a_join_of_pairs(spark):
+    """Pages already seen and signs come from one aggregation, with popularity at hand."""
+    visited = spark.createDataFrame([(1, 2, 3), (2, 1, 1), (2, 3, 1), (3, 4, 2)],
+                                    "person bigint, page bigint, visits bigint")
+    friends = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (3, 1)], "page_id bigint, friend_id bigint")
+    found = recommendations.candidate_pages(visited, friends, 2)
+    assert {tuple(r) for r in found.where("person = 1").select(
+        "page", "friend", "visited_back", "friends_favourite", "popularity").collect()} == {
+            (3, True, False, True, 1), (4, False, False, True, 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.splitlines()[0].startswith("Project") and "LeftAnti" not in plan

@@ -49,6 +49,16 @@ def person_facts(associates: DataFrame, access_logs: DataFrame, changes: DataFra
         _edits(changes)])
 
 
+def _gathered(facts: DataFrame) -> DataFrame:
+    """One row per person and profile edit.
+
+    A greatest profile can only be found by sorting.  Counts and times need no sorting, so they
+    are summed first, and what is sorted are people and edits instead of all visits.
+    """
+    return facts.groupBy("page_id", "profile").agg(
+        *(F.sum(c).alias(c) for c in COUNTS), F.max("last_visit").alias("last_visit"))
+
+
 def _people(facts: DataFrame) -> DataFrame:
     """Rows of the table of people; ``deleted`` for ids without a current profile."""
     return facts.select("page_id", "profile.name", "profile.country",
@@ -63,7 +73,7 @@ def people_updater(people: KeyedTable, facts: KeyedTable) -> Callable[[DataFrame
     def update(batch: DataFrame, batch_id: int) -> None:
         if store.progress("batch") >= batch_id:
             return  # committed before a stop, and now delivered again
-        arrived = store.read_parts([store.stage("arrived", facts.summed(batch, list(FACTS)))])
+        arrived = store.read_parts([store.stage("arrived", facts.summed(_gathered(batch), list(FACTS)))])
         parts = facts.changed(arrived)
         touched = facts.merged(parts[facts.name], only=arrived.select("page_id"))
         store.commit(parts | people.changed(_people(touched)), {"batch": batch_id})

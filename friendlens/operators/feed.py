@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friendlens.operators.common import sequence_within_key, spread_join, top_k_per_group
-from friendlens.operators.friendships import edge_degrees
-from friendlens.operators.graph import neighbour_edges
+from friendlens.operators.friendships import directed_edges, edge_degrees
 from friendlens.operators.profiles import (CURRENT_PROFILES_SQL, PROFILE_VALUES, UNIQUE_PROFILES_SQL,
                                            current_profiles, unique_profiles)
 
@@ -20,11 +19,12 @@ def profile_news(profiles: DataFrame, profile_changes: DataFrame) -> DataFrame:
 
     An upsert is compared with the change just before it, or with the base profile;
     null counts as ''.  Where nothing or a delete came before, ``changed_fields`` is 'new'.
-    The versions of a profile are put in line by ``sequence_within_key``, so one that is
-    edited all the time is spread over several tasks.
+    Only edited profiles are looked at.  Their versions are put in line by
+    ``sequence_within_key``, so one that is edited all the time is spread over several tasks.
     """
     columns = ["page_id", *PROFILE_VALUES, "changed_at", "change_id", "op"]
-    base = unique_profiles(profiles).select(
+    edited = profile_changes.select("page_id").distinct()
+    base = unique_profiles(profiles.join(edited, "page_id", "left_semi")).select(
         "page_id", *PROFILE_VALUES, F.lit(None).cast("timestamp").alias("changed_at"),
         F.lit(None).cast("bigint").alias("change_id"), F.lit("base").alias("op"))
     versions = base.unionByName(profile_changes.dropDuplicates(["change_id"]).select(columns))
@@ -45,21 +45,30 @@ def profile_news(profiles: DataFrame, profile_changes: DataFrame) -> DataFrame:
     return edits.where(F.col("changed_fields") != "").unionByName(first)
 
 
+def friendships_with(associates: DataFrame, makers: DataFrame) -> DataFrame:
+    """Everyone's friends among ``makers`` (friend_id), each once.
+
+    The makers of a task are held in memory, so the many friendships needn't be sorted.
+    """
+    return (directed_edges(associates).where("page_id != friend_id")
+            .join(makers.hint("shuffle_hash"), "friend_id", "left_semi").distinct())
+
+
 def friend_news_feed(profiles: DataFrame, associates: DataFrame, profile_changes: DataFrame,
                      k: int = 10) -> DataFrame:
     """The ``k`` latest profile edits among each person's friends, newest first.
 
     Only people with a current profile make or get news.  No feed shows more than the
-    ``k`` latest edits of one friend, so only those are joined to the friendships, and a
-    person with very many friends is dealt over many tasks.
+    ``k`` latest edits of one friend, so only those are joined to the friendships.  Friendships
+    with people who made no news are left out first.  A person with very many friends is
+    dealt over many tasks.
     """
     newest = F.desc("changed_at"), F.desc("change_id")
     current = current_profiles(profiles, profile_changes).select("page_id")
     news = profile_news(profiles, profile_changes).join(current, "page_id", "left_semi")
     latest = (top_k_per_group(news, ["page_id"], k, *newest).drop("rank")
               .withColumnRenamed("page_id", "friend_id").checkpoint())
-    friends = neighbour_edges(associates).select(F.col("src").alias("page_id"),
-                                                 F.col("dst").alias("friend_id"))
+    friends = friendships_with(associates, latest.select("friend_id")).checkpoint()
     heard = spread_join(friends, latest, "friend_id", "page_id")
     return (top_k_per_group(heard, ["page_id"], k, *newest).join(current, "page_id", "left_semi")
             .select("page_id", "rank", "friend_id", "change_id", "changed_at", "changed_fields"))

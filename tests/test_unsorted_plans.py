@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from friendlens.operators.feed import friendships_with
 from friendlens.streaming.people import _gathered, person_facts
 
 
@@ -26,3 +27,11 @@ def test_visits_are_summed_without_sorting(spark, capsys):
            for r in gathered.collect()}
     assert got == {(1, None): (1, 2, 1), (2, None): (1, 1, 2),
                    (1, 7): (None, None, None), (1, 8): (None, None, None)}
+
+
+def test_friendships_without_news_are_left_out_unsorted(spark, capsys):
+    friendships = spark.createDataFrame([(1, 1, 2), (2, 2, 1), (3, 2, 2), (4, 3, 1), (5, 3, 4)],
+                                        "edge_id long, person_a long, person_b long")
+    friends = friendships_with(friendships, spark.createDataFrame([(2,), (2,), (3,)], "friend_id long"))
+    assert "Sort" not in _plan(friends, capsys)
+    assert sorted((r.page_id, r.friend_id) for r in friends.collect()) == [(1, 2), (1, 3), (4, 3)]

@@ -83,8 +83,11 @@ def _passed_on(blocks: int, per_block: int):
     return run
 
 
-def _ranked(base: float):
-    """New ranks of a slice, from what its people got in all cells."""
+def _ranked(base: float, weight: float):
+    """New ranks of a slice, from what its people got in all cells.
+
+    With ``earlier`` ranks, from a round before, the new ones go on from those by ``weight``.
+    """
     def run(before: pa.Table, got: pa.Table) -> pa.Table:
         if not before.num_rows:
             return RANKS.empty_table()
@@ -95,6 +98,9 @@ def _ranked(base: float):
             total[:len(some)] += some
         new = base + DAMPING * total
         change = np.max(np.abs((new - old) / new))
+        if "earlier" in before.column_names:
+            earlier = before["earlier"][0].values.to_numpy()
+            new = earlier + weight * (new - earlier)
         return pa.table([before["slice"], [new], before["out"], [new[out == 0].sum()], [change]],
                         schema=RANKS)
     return run
@@ -106,20 +112,27 @@ def _ahead(now, before):
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float, max_rounds: int,
-              cell_links: int = CELL_LINKS, slice_people: int = SLICE_PEOPLE) -> DataFrame:
+              cell_links: int = CELL_LINKS, slice_people: int = SLICE_PEOPLE,
+              both_ways: bool = False) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly.
 
     ``nodes`` has one row per id; ``edges`` distinct (src, dst) with src != dst, and is read twice.
     Rounds go on until no rank changes by more than ``tolerance`` of itself.  Small groups that
     others only link to settle slowest, by the damping a round.  Once this is all that is left, the
     ranks are moved ahead to where they lead.
+
+    ``both_ways`` says that every link is there in both directions and every id has one.  Then each
+    round also uses the ranks of the round before the last (Chebyshev's iteration), which leaves at
+    most about 0.56 of the error instead of 0.85, whatever the links are.  About 25 rounds are
+    enough for a millionth, however large the graph is.
     """
     spark = nodes.sparkSession
     ship_package(spark)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").alias("page_id"), F.lit(0.0).alias("rank"))
-    blocks = max(LEAST_BLOCKS, 1 + isqrt(edges.count() // cell_links))
+    links = edges.count()
+    blocks = max(LEAST_BLOCKS, 1 + isqrt(links // cell_links))
     per_block = 1 + n // (blocks * slice_people)
     out = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("out"))
     people = stored(
@@ -141,10 +154,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float, max_rounds:
                      F.col("src_place").alias("src"), F.col("dst_place").alias("dst"))
              .mapInArrow(_packed, "cell int, src array<int>, dst array<int>")
              .repartitionById(blocks * blocks, "cell").persist())
-    ranks = people.select("slice", F.transform("out", lambda _: F.lit(1.0 / n)).alias("ranks"), "out",
+
+    def first_rank(out):
+        return (1 - DAMPING) / n + DAMPING * out / links if both_ways else F.lit(1.0 / n)
+
+    ranks = people.select("slice", F.transform("out", first_rank).alias("ranks"), "out",
                           (F.size(F.filter("out", lambda o: o == 0)) / n).alias("dangling"))
     dangling = ranks.agg(F.sum("dangling")).first()[0]
-    before, last_change, moved = None, None, False
+    before, last_change, moved, weight = None, None, False, 2.0
     for _ in range(max_rounds):
         shares = F.zip_with("ranks", "out", lambda r, o: r / F.greatest(o, F.lit(1)))
         sent = (ranks.select("slice", shares.cast("array<float>").alias("shares"))
@@ -153,12 +170,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float, max_rounds:
                 .repartitionById(blocks * blocks, "cell"))
         got = (cells.groupBy("cell").cogroup(sent.groupBy("cell"))
                .applyInArrow(_passed_on(blocks, per_block), "slice int, sums array<float>"))
-        new = stored(ranks.select("slice", "ranks", "out").groupBy("slice").cogroup(got.groupBy("slice"))
-                     .applyInArrow(_ranked((1 - DAMPING + DAMPING * dangling) / n), RANKS_TYPE), "ranks")
+        held = ranks.select("slice", "ranks", "out")
+        if both_ways and before is not None:
+            weight = 1 / (1 - DAMPING ** 2 * weight / 4)
+            held = held.join(before.select("slice", F.col("ranks").cast("array<float>").alias("earlier")),
+                             "slice")
+        new = stored(held.groupBy("slice").cogroup(got.groupBy("slice"))
+                     .applyInArrow(_ranked((1 - DAMPING + DAMPING * dangling) / n, weight), RANKS_TYPE),
+                     "ranks")
         change, dangling = new.agg(F.max("change"), F.sum("dangling")).first()
         if change < tolerance:
             break
-        if before is not None and not moved and 0.8 * last_change < change < 0.1:
+        if not both_ways and before is not None and not moved and 0.8 * last_change < change < 0.1:
             then = before.select("slice", F.col("ranks").alias("_ranks"), F.col("dangling").alias("_dangling"))
             new = stored(new.join(then, "slice").select(
                 "slice", F.zip_with("ranks", "_ranks", _ahead).alias("ranks"), "out",

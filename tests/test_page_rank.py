@@ -36,6 +36,13 @@ def test_few_rounds_where_all_are_friends_of_one(spark):
     _assert_ranks(G.friend_pagerank(friends, max_rounds=40), _expected(links, set(range(40))))
 
 
+def test_few_rounds_where_friendships_form_a_long_chain(spark):
+    rows = [(i, i, i + 1) for i in range(150)] + [(200, 200, 201)]
+    links = {(a, b) for _, a, b in rows} | {(b, a) for _, a, b in rows}
+    friends = spark.createDataFrame(rows, "edge_id long, person_a long, person_b long")
+    _assert_ranks(G.friend_pagerank(friends, max_rounds=28), _expected(links, {v for pair in links for v in pair}))
+
+
 def test_few_rounds_where_two_pages_only_visit_each_other(spark):
     rng = random.Random(5)
     visits = [(rng.randrange(60), rng.randrange(80)) for _ in range(400)] + [(100, 101), (101, 100), (3, 100)]
